@@ -1,10 +1,10 @@
 """Gap-free surrogate keys without a single-task global numbering.
 
 A global ``row_number()`` with no partition puts every row in one task. Here
-the new rows are range-partitioned and sorted on the natural key and
-checkpointed, so the partitioning is fixed. Within that materialisation each
-row's position is its partition index plus its offset inside the partition
-(exactly what ``monotonically_increasing_id`` encodes). Only the per-partition
+the new rows are range-partitioned and sorted on the natural key, and each
+row's position (its range partition and its offset inside it, exactly what
+``monotonically_increasing_id`` encodes) is written out with it, so the
+numbering is fixed once computed. Only the per-partition
 row counts, one small row per partition, reach the driver; their running sum
 gives each partition's first key. Keys follow the sort order and start just
 above the largest existing key, so stored keys are never renumbered.
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import SortKey, sort_keys
-from starloom.session import checkpoint_root
+from starloom.session import materialize
 
 _LOCAL_BITS = 33
 
@@ -42,11 +42,9 @@ def assign_surrogate_keys(
     ``order`` should identify rows uniquely; rows that tie get keys in the
     order of the checkpointed data, which is fixed once written.
     """
-    checkpoint_root(new.sparkSession)
     order_cols = sort_keys(*order)
-    staged = new.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
-    mid = F.monotonically_increasing_id()
-    numbered = staged.withColumn("__mid", mid)
+    ranged = new.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    numbered = materialize(ranged.withColumn("__mid", F.monotonically_increasing_id()), "keys")
     part = F.shiftright(F.col("__mid"), _LOCAL_BITS)
     counts = numbered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
     sizes = {int(r["p"]): int(r["n"]) for r in counts}

@@ -25,6 +25,7 @@ from starloom.operators import (
     scd2_open,
 )
 from starloom.plans.staging import APPLICANT_TRACKED, stage_applicants
+from starloom.session import materialize
 from starloom.sources.schemas import DIM_APPLICANT
 
 KEY = "applicant_id"
@@ -79,9 +80,9 @@ def open_new_versions(changes: DataFrame, dim: DataFrame | None, load_time: dt.d
 def merge_applicants(dim: DataFrame, latest: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Next state of the dimension: closed changed versions plus their new versions.
 
-    The change set is checkpointed once because both halves read it.
+    The change set is written once because both halves read it.
     """
-    changes = applicant_changes(latest, dim).checkpoint(eager=True)
+    changes = materialize(applicant_changes(latest, dim), "applicant-changes")
     closed = close_changed_versions(dim, changes)
     opened = open_new_versions(changes, dim, load_time)
     return closed.unionByName(opened).select(*DIM_COLUMNS)

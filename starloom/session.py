@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a warehouse load relies on: adaptive execution re-plans joins from
 # measured sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -53,3 +53,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/starloom-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage (later plans start from the files, and a lost
+    executor recomputes nothing before them) and, unlike an eager RDD
+    checkpoint, evaluates the plan only once.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
