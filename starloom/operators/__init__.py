@@ -3,7 +3,7 @@
 from starloom.operators.aggregate import count_rows, duplicate_keys, max_per_key
 from starloom.operators.checks import ERROR, WARNING, Check, ChecksFailed, raise_on_failure, run_checks
 from starloom.operators.constraints import ConstraintViolation, TableRules, constraint_report, enforce_constraints
-from starloom.operators.keys import assign_surrogate_keys, max_key
+from starloom.operators.keys import apply_keys, assign_surrogate_keys, max_key, number_rows
 from starloom.operators.ordering import SortKey, asc, desc, first_per_key, rank_by_priority, sort_keys, top_per_group
 from starloom.operators.quarantine import quarantine_orphans
 from starloom.operators.relational import (
@@ -22,6 +22,7 @@ from starloom.operators.scd import (
     scd2_close,
     scd2_merge,
     scd2_open,
+    scd2_versions,
     upsert_type1,
 )
 
@@ -33,6 +34,7 @@ __all__ = [
     "ConstraintViolation",
     "SortKey",
     "TableRules",
+    "apply_keys",
     "asc",
     "assign_surrogate_keys",
     "attach_lineage",
@@ -52,6 +54,7 @@ __all__ = [
     "max_key",
     "max_per_key",
     "not_yet_seen",
+    "number_rows",
     "quarantine_orphans",
     "raise_on_failure",
     "rank_by_priority",
@@ -60,6 +63,7 @@ __all__ = [
     "scd2_close",
     "scd2_merge",
     "scd2_open",
+    "scd2_versions",
     "sort_keys",
     "top_per_group",
     "upsert_type1",

@@ -21,6 +21,7 @@ from starloom.operators.ordering import SortKey, sort_keys
 from starloom.session import materialize
 
 _LOCAL_BITS = 33
+_POSITION = "__position"
 
 
 def max_key(existing: DataFrame | None, sk: str) -> int:
@@ -31,33 +32,47 @@ def max_key(existing: DataFrame | None, sk: str) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_surrogate_keys(
-    new: DataFrame,
-    sk: str,
-    order: Sequence[SortKey | str],
-    start_after: int = 0,
-) -> DataFrame:
-    """Add ``sk`` numbered ``start_after + 1, + 2, ...`` in ``order``.
+def number_rows(new: DataFrame, order: Sequence[SortKey | str], purpose: str = "keys") -> DataFrame:
+    """Range-partition and sort ``new`` by ``order`` and write it once with each row's position.
 
-    ``order`` should identify rows uniquely; rows that tie get keys in the
-    order of the checkpointed data, which is fixed once written.
+    The returned DataFrame reads the written rows; pass it to ``apply_keys``.
     """
     order_cols = sort_keys(*order)
     ranged = new.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    numbered = materialize(ranged.withColumn("__mid", F.monotonically_increasing_id()), "keys")
-    part = F.shiftright(F.col("__mid"), _LOCAL_BITS)
+    return materialize(ranged.withColumn(_POSITION, F.monotonically_increasing_id()), purpose)
+
+
+def apply_keys(numbered: DataFrame, sk: str, start_after: int = 0) -> tuple[DataFrame, int]:
+    """Turn the written positions into keys ``start_after + 1 ...``; also return how many rows there are."""
+    part = F.shiftright(F.col(_POSITION), _LOCAL_BITS)
     counts = numbered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
     sizes = {int(r["p"]): int(r["n"]) for r in counts}
+    total = sum(sizes.values())
+    if not sizes:
+        return numbered.drop(_POSITION).withColumn(sk, F.lit(None).cast("bigint")), 0
     offsets: list[int] = []
     running = start_after
-    for p in range(max(sizes) + 1 if sizes else 0):
+    for p in range(max(sizes) + 1):
         offsets.append(running)
         running += sizes.get(p, 0)
-    if not offsets:
-        return new.withColumn(sk, F.lit(None).cast("bigint")).limit(0)
-    local = F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    base = _lookup(offsets, part)
-    return numbered.withColumn(sk, (base + local + F.lit(1)).cast("bigint")).drop("__mid")
+    local = F.col(_POSITION).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    keyed = numbered.withColumn(sk, (_lookup(offsets, part) + local + F.lit(1)).cast("bigint")).drop(_POSITION)
+    return keyed, total
+
+
+def assign_surrogate_keys(
+    new: DataFrame,
+    sk: str,
+    order: Sequence[SortKey | str],
+    start_after: int = 0,
+) -> DataFrame:
+    """Add ``sk`` numbered ``start_after + 1, + 2, ...`` in ``order``.
+
+    ``order`` should identify rows uniquely; rows that tie get keys in the
+    order of the written data, which is fixed once written.
+    """
+    keyed, _ = apply_keys(number_rows(new, order), sk, start_after)
+    return keyed
 
 
 def _lookup(values: list[int], index: Column) -> Column:

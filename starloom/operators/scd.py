@@ -63,6 +63,20 @@ def scd2_close(dim: DataFrame, changes: DataFrame, key: str, effective: str) ->
     return out.select(*dim.columns)
 
 
+def scd2_versions(
+    changes: DataFrame, columns: Sequence[str], effective: str, batch_ts: dt.datetime | str
+) -> DataFrame:
+    """New current versions of already keyed change rows: ``valid_from`` = ``effective``, open-ended."""
+    attrs = [c for c in columns if c not in (VALID_FROM, VALID_TO, IS_CURRENT, LOAD_TS)]
+    return changes.select(
+        *attrs,
+        F.col(effective).alias(VALID_FROM),
+        F.lit(None).cast("date").alias(VALID_TO),
+        F.lit(True).alias(IS_CURRENT),
+        batch_time(batch_ts).alias(LOAD_TS),
+    ).select(*columns)
+
+
 def scd2_open(
     changes: DataFrame,
     columns: Sequence[str],
@@ -76,16 +90,8 @@ def scd2_open(
 
     Surrogate keys continue above ``start_after`` in natural-key order.
     """
-    attrs = [c for c in columns if c not in (sk, VALID_FROM, VALID_TO, IS_CURRENT, LOAD_TS)]
-    rows = changes.select(
-        *attrs,
-        F.col(effective).alias(VALID_FROM),
-        F.lit(None).cast("date").alias(VALID_TO),
-        F.lit(True).alias(IS_CURRENT),
-        batch_time(batch_ts).alias(LOAD_TS),
-    )
-    keyed = assign_surrogate_keys(rows, sk, [asc(key)], start_after=start_after)
-    return keyed.select(*columns)
+    keyed = assign_surrogate_keys(changes, sk, [asc(key)], start_after=start_after)
+    return scd2_versions(keyed, columns, effective, batch_ts)
 
 
 def scd2_merge(

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from starloom.functions import batch_time
 from starloom.operators import (
+    apply_keys,
     asc,
     assign_surrogate_keys,
     current_rows,
     desc,
     first_per_key,
     max_key,
+    number_rows,
     scd2_changes,
     scd2_close,
     scd2_open,
+    scd2_versions,
 )
 from starloom.plans.staging import APPLICANT_TRACKED, stage_applicants
 from starloom.session import materialize
@@ -77,15 +80,30 @@ def open_new_versions(changes: DataFrame, dim: DataFrame | None, load_time: dt.d
     return scd2_open(changes, DIM_COLUMNS, "updated_date", load_time, SK, KEY, start_after=max_key(dim, SK))
 
 
-def merge_applicants(dim: DataFrame, latest: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """Next state of the dimension: closed changed versions plus their new versions.
+def merge_applicants(
+    dim: DataFrame, latest: DataFrame, load_time: dt.datetime, start_after: int | None = None
+) -> DataFrame:
+    """Next state of the dimension: closed changed versions plus their new versions."""
+    merged, _ = merge_applicants_counted(dim, latest, load_time, start_after)
+    return merged
 
-    The change set is written once because both halves read it.
+
+def merge_applicants_counted(
+    dim: DataFrame, latest: DataFrame, load_time: dt.datetime, start_after: int | None = None
+) -> tuple[DataFrame, int]:
+    """``merge_applicants`` plus the largest key afterwards.
+
+    The change set is range-partitioned by applicant and written once with
+    each row's position; closing and opening both read that copy, and the
+    keys of the new versions come from the positions. ``start_after`` is the
+    largest stored key when the caller already knows it.
     """
-    changes = materialize(applicant_changes(latest, dim), "applicant-changes")
+    start = max_key(dim, SK) if start_after is None else start_after
+    changes = number_rows(applicant_changes(latest, dim), [asc(KEY)], "applicant-changes")
+    keyed, added = apply_keys(changes, SK, start)
     closed = close_changed_versions(dim, changes)
-    opened = open_new_versions(changes, dim, load_time)
-    return closed.unionByName(opened).select(*DIM_COLUMNS)
+    opened = scd2_versions(keyed, DIM_COLUMNS, "updated_date", load_time)
+    return closed.unionByName(opened).select(*DIM_COLUMNS), start + added
 
 
 def full_load(latest: DataFrame, load_time: dt.datetime) -> DataFrame:
@@ -114,3 +132,28 @@ def full_load(latest: DataFrame, load_time: dt.datetime) -> DataFrame:
 def current_applicants(dim: DataFrame) -> DataFrame:
     """Current versions, all columns unchanged (an applicant with two current rows appears twice)."""
     return current_rows(dim)
+
+
+def load_batch(
+    dim: DataFrame,
+    latest: DataFrame | None,
+    batch_rows: DataFrame,
+    load_time: dt.datetime,
+    start_after: int,
+) -> tuple[DataFrame, DataFrame, int]:
+    """One scheduled Type 2 load from one batch of newly landed applicant rows.
+
+    ``latest`` is the newest staged row per applicant over all earlier
+    batches (None before the first load). The newest row over all batches is
+    the newest of that state and the new rows, so no earlier batch is read
+    again. Only applicants with rows in this batch can change: every other
+    applicant's newest row already matches its current version. Returns the
+    next dimension, the next state and the largest key; the first two are
+    written out so later loads start from files.
+    """
+    new_rows = stage_applicants(batch_rows).select(*STAGED_COLUMNS)
+    candidates = new_rows if latest is None else latest.unionByName(new_rows)
+    latest_next = materialize(latest_rows(candidates), "applicant-latest")
+    touched = latest_next.join(new_rows.select(KEY).distinct(), [KEY], "left_semi")
+    merged, top = merge_applicants_counted(dim, touched, load_time, start_after)
+    return materialize(merged, "applicant-dim"), latest_next, top

@@ -154,21 +154,18 @@ def load_schedule(
 
 
 def replay_applicant_history(raw_applicants: DataFrame, calendar: list[tuple[dt.date, dt.datetime]]) -> DataFrame:
-    """The applicant dimension after one merge per batch, in batch order.
+    """The applicant dimension after one load per batch, in batch order.
 
-    Load k stages the newest row per applicant over batches 1..k and merges it
-    into the dimension left by load k-1; each state is written out so the plan
-    does not grow with the number of loads.
+    Each load reads only its batch's rows (see ``applicants.load_batch``) and
+    writes its state out, so neither the work per load nor the plan grows
+    with the number of loads.
     """
-    dim: DataFrame | None = None
+    dim = _empty_dim(raw_applicants.sparkSession)
+    latest = None
+    top = 0
     for date, load_time in calendar:
-        latest = applicants.latest_rows(staging.stage_applicants(rows_through(raw_applicants, date)))
-        if dim is None:
-            nxt = applicants.merge_applicants(_empty_dim(raw_applicants.sparkSession), latest, load_time)
-        else:
-            nxt = applicants.merge_applicants(dim, latest, load_time)
-        dim = materialize(nxt, "applicant-dim")
-    return dim if dim is not None else _empty_dim(raw_applicants.sparkSession)
+        dim, latest, top = applicants.load_batch(dim, latest, rows_on(raw_applicants, date), load_time, top)
+    return dim
 
 
 def _empty_dim(spark: SparkSession) -> DataFrame:
@@ -243,16 +240,16 @@ def incremental_fact(
     an applicant or course appear once it arrives.
     """
     pending: DataFrame | None = None
-    dim_app: DataFrame | None = None
+    dim_app = _empty_dim(raw_applicants.sparkSession)
+    latest = None
+    top = 0
     fact: DataFrame | None = None
     for date, load_time in calendar:
         batch_prefs = preferences.typed_preferences(rows_on(raw_preferences, date)).select(*preferences.DEDUP_COLUMNS)
         candidates = batch_prefs if pending is None else pending.unionByName(batch_prefs)
         pending = first_per_key(candidates, preferences.BUSINESS_KEY, [asc("preference_id")])
         pending = materialize(pending, "pending-preferences")
-        latest = applicants.latest_rows(staging.stage_applicants(rows_through(raw_applicants, date)))
-        base = dim_app if dim_app is not None else _empty_dim(raw_applicants.sparkSession)
-        dim_app = materialize(applicants.merge_applicants(base, latest, load_time), "applicant-dim")
+        dim_app, latest, top = applicants.load_batch(dim_app, latest, rows_on(raw_applicants, date), load_time, top)
         dim_course = materialize(courses.dim_course(rows_through(raw_courses, date), load_time), "course-dim")
         fact = preferences.build_fact(pending, dim_app, dim_course, load_time)
     return fact
@@ -271,12 +268,12 @@ def check_log(
     even when checks fail, and earlier entries are never rewritten.
     """
     spark = landed["raw_applicants"].sparkSession
-    dim: DataFrame | None = None
+    dim = _empty_dim(spark)
+    latest = None
+    top = 0
     for date, load_time in calendar:
         through = {name: rows_through(df, date) for name, df in landed.items()}
-        latest = applicants.latest_rows(staging.stage_applicants(through["raw_applicants"]))
-        base = dim if dim is not None else _empty_dim(spark)
-        dim = materialize(applicants.merge_applicants(base, latest, load_time), "applicant-dim")
+        dim, latest, top = applicants.load_batch(dim, latest, rows_on(landed["raw_applicants"], date), load_time, top)
         staged_a = staging.stage_applicants(through["raw_applicants"])
         staged_q = staging.stage_qualifications(through["raw_qualifications"])
         dim_course = materialize(courses.dim_course(through["raw_courses"], load_time), "course-dim")

@@ -48,7 +48,8 @@ def merge_batch(
     staged = staging.stage_applicants(rows).select(*applicants.STAGED_COLUMNS)
     candidates = staged if prior_latest is None else prior_latest.unionByName(staged)
     latest = applicants.latest_rows(candidates)
-    dim = applicants.merge_applicants(prior_dim, latest, load_time)
+    touched = latest.join(staged.select(applicants.KEY).distinct(), [applicants.KEY], "left_semi")
+    dim = applicants.merge_applicants(prior_dim, touched, load_time)
     wh.publish(
         {LATEST_TABLE: latest, "dim_applicant": dim}, label=label, load_time=load_time, before_publish=before_publish
     )
