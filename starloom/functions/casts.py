@@ -53,7 +53,7 @@ def to_decimal(c: Column | str, precision: int, scale: int) -> Column:
 def try_iso_date(c: Column | str) -> Column:
     """A zero-padded yyyy-MM-dd calendar date, or NULL when the text is not one."""
     raw = _col(c)
-    return F.when(raw.rlike(ISO_DATE_PATTERN), F.try_to_date(raw, "yyyy-MM-dd"))
+    return F.when(raw.rlike(ISO_DATE_PATTERN), raw.try_cast("date"))
 
 
 def to_iso_date(c: Column | str) -> Column:

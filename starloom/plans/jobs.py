@@ -368,3 +368,9 @@ def export_warehouse_csv(spark: SparkSession, source_dir: str, load_time=DEFAULT
     build = _build(spark, source_dir, load_time)
     paths = export_tables(build.tables(), scratch_path(spark, "export"))
     return read_export(spark, paths["dim_course"], DIM_COURSE.fieldNames())
+
+
+def offers_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Preferences, offers and acceptances per course and application year."""
+    b = _build(spark, source_dir, DEFAULT_LOAD_TIME)
+    return mart_plans.offers_per_course(b.fact_preference, b.dim_course)

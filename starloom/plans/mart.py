@@ -61,3 +61,31 @@ def accepted_offers(
     best = best_atar_per_applicant(dim_qualification)
     enriched = enrich_left(base, (accepted, ["applicant_id"]), (top, ["applicant_id"]), (best, ["applicant_id"]))
     return enriched.withColumn("load_ts", batch_time(load_time)).select(*MART_COLUMNS)
+
+
+def offers_per_course(fact: DataFrame, dim_course: DataFrame) -> DataFrame:
+    """Demand per course and application year: preferences, offers, acceptances, acceptances without an offer.
+
+    One course may hold a large share of all preferences; the counts are a
+    hash aggregate combined on every task before the shuffle, so the hot
+    course costs one partial row per task.
+    """
+    accepted = F.col("response") == F.lit("Accepted")
+    offered = F.col("offer_status") == F.lit("Offered")
+    counts = fact.groupBy("course_code", "application_year").agg(
+        F.count(F.lit(1)).alias("preferences"),
+        F.count_if(offered).alias("offered"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(accepted & ~F.coalesce(offered, F.lit(False))).alias("accepted_without_offer"),
+    )
+    names = dim_course.select("course_code", "course_name", "institution_name")
+    return counts.join(names, ["course_code"], "left").select(
+        "course_code",
+        "course_name",
+        "institution_name",
+        "application_year",
+        "preferences",
+        "offered",
+        "accepted",
+        "accepted_without_offer",
+    )

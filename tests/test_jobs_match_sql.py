@@ -27,6 +27,7 @@ REFUSED_ON_ODD = {
     "top_qualification_per_applicant": QUALIFICATION_CONFLICT,
     "best_atar_per_applicant": QUALIFICATION_CONFLICT,
     "accepted_offers": NULL_VALID_FROM,
+    "offers_per_course": NULL_VALID_FROM,
     "check_business_key": NULL_VALID_FROM,
     "check_applicant_fk": NULL_VALID_FROM,
     "check_course_fk": NULL_VALID_FROM,
