@@ -4,7 +4,18 @@ from starloom.operators.aggregate import count_rows, duplicate_keys, max_per_key
 from starloom.operators.checks import ERROR, WARNING, Check, ChecksFailed, raise_on_failure, run_checks
 from starloom.operators.constraints import ConstraintViolation, TableRules, constraint_report, enforce_constraints
 from starloom.operators.keys import apply_keys, assign_surrogate_keys, max_key, number_rows
-from starloom.operators.ordering import SortKey, asc, desc, first_per_key, rank_by_priority, sort_keys, top_per_group
+from starloom.operators.ordering import (
+    SortKey,
+    asc,
+    dedup_business_key,
+    dedup_latest,
+    desc,
+    first_per_key,
+    rank_by_priority,
+    sort_keys,
+    top_per_group,
+)
+from starloom.operators.projection import drop_null_keys, filter_rows, stage_columns
 from starloom.operators.quarantine import quarantine_orphans
 from starloom.operators.relational import (
     attach_lineage,
@@ -42,10 +53,14 @@ __all__ = [
     "constraint_report",
     "count_rows",
     "current_rows",
+    "dedup_business_key",
+    "dedup_latest",
     "desc",
+    "drop_null_keys",
     "duplicate_keys",
     "enforce_constraints",
     "enrich_left",
+    "filter_rows",
     "find_orphans",
     "first_per_key",
     "keep_matched",
@@ -65,6 +80,7 @@ __all__ = [
     "scd2_open",
     "scd2_versions",
     "sort_keys",
+    "stage_columns",
     "top_per_group",
     "upsert_type1",
 ]

@@ -88,3 +88,13 @@ def rank_by_priority(
     """Number each group's rows 1, 2, ... in ``order`` (no frame, ties broken by order only)."""
     w = Window.partitionBy(*keys).orderBy(*sort_keys(*order))
     return df.withColumn(rank_col, F.row_number().over(w))
+
+
+def dedup_latest(df: DataFrame, keys: Sequence[str], recency: Sequence[SortKey | str]) -> DataFrame:
+    """Keep the most recent row per key by ``recency`` (e.g. newest date, then newest load)."""
+    return first_per_key(df, keys, recency)
+
+
+def dedup_business_key(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """Keep the row with the smallest ``id_col`` (compared as text, by code point) per business key."""
+    return first_per_key(df, keys, [asc(F.col(id_col).cast("string"))])

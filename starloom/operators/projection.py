@@ -1,0 +1,27 @@
+"""Projections and filters used by staging."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def stage_columns(df: DataFrame, rules: Mapping[str, Column | str]) -> DataFrame:
+    """One projection that cleans, casts, renames and adds constants: output name to expression."""
+    return df.select(*[(F.col(e) if isinstance(e, str) else e).alias(name) for name, e in rules.items()])
+
+
+def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose key is NULL (a blank key passes)."""
+    cond = None
+    for k in keys:
+        term = F.col(k).isNotNull()
+        cond = term if cond is None else cond & term
+    return df if cond is None else df.where(cond)
+
+
+def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows where ``predicate`` is true (NULL counts as false, comparisons are case-sensitive)."""
+    return df.where(predicate)

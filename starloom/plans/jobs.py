@@ -13,10 +13,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions import as_load_time
 from starloom.operators import current_rows
-from starloom.plans import applicants, courses, quality, staging
+from starloom.plans import applicants, courses, loads, quality, staging
 from starloom.plans import mart as mart_plans
 from starloom.plans.build import DEFAULT_LOAD_TIME, LandedData, WarehouseBuild
+from starloom.session import scratch_path
+from starloom.sources.export import export_tables, read_export
+from starloom.sources.schemas import DIM_COURSE
+from starloom.sources.store import Warehouse
+from starloom.sources.tables import batch_calendar, rows_on
 
 
 def _build(spark: SparkSession, source_dir: str, load_time: dt.datetime | str) -> WarehouseBuild:
@@ -266,15 +272,10 @@ def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _calendar(*raws: DataFrame):
-    from starloom.sources.tables import batch_calendar
-
     return batch_calendar(*raws)
 
 
 def _warehouse(spark: SparkSession, purpose: str):
-    from starloom.session import scratch_path
-    from starloom.sources.store import Warehouse
-
     return Warehouse(spark, scratch_path(spark, purpose))
 
 
@@ -284,9 +285,6 @@ def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     Batch 1 is every landed row of the earliest calendar date; T is its
     largest load time.
     """
-    from starloom.plans import loads
-    from starloom.sources.tables import rows_on
-
     landed = LandedData(spark, source_dir).raws()
     date, load_time = _calendar(*landed.values())[0]
     wh = _warehouse(spark, "initial-load")
@@ -297,8 +295,6 @@ def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def update_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first two scheduled loads; returns the published applicant dimension after load 2."""
-    from starloom.plans import loads
-
     landed = LandedData(spark, source_dir).raws()
     calendar = _calendar(landed["raw_applicants"])[:2]
     wh = _warehouse(spark, "update-load")
@@ -308,16 +304,12 @@ def update_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replay_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applicant history rebuilt by loading every landed batch in turn."""
-    from starloom.plans import loads
-
     raw = LandedData(spark, source_dir).raw_applicants
     return loads.replay_applicant_history(raw, _calendar(raw))
 
 
 def replay_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The qualification quarantine accumulated over every landed batch in turn."""
-    from starloom.plans import loads
-
     landed = LandedData(spark, source_dir)
     calendar = _calendar(landed.raw_qualifications, landed.raw_applicants)
     return loads.replay_rejects(landed.raw_qualifications, landed.raw_applicants, calendar)
@@ -325,19 +317,15 @@ def replay_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def backfill_warehouse(spark: SparkSession, source_dir: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """All six tables rebuilt from all landed history as one load, published together; their sizes."""
-    from starloom.plans import loads
-
     landed = LandedData(spark, source_dir).raws()
     wh = _warehouse(spark, "backfill")
-    tables = loads.plan_load(landed, {}, as_load_time_(load_time))
-    wh.publish(tables, label="backfill", load_time=as_load_time_(load_time), rules=loads.TABLE_RULES)
+    tables = loads.plan_load(landed, {}, as_load_time(load_time))
+    wh.publish(tables, label="backfill", load_time=as_load_time(load_time), rules=loads.TABLE_RULES)
     return loads.table_sizes(wh)
 
 
 def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The preference fact maintained batch by batch from newly landed rows only."""
-    from starloom.plans import loads
-
     landed = LandedData(spark, source_dir)
     calendar = _calendar(landed.raw_preferences, landed.raw_applicants, landed.raw_courses)
     return loads.incremental_fact(landed.raw_preferences, landed.raw_applicants, landed.raw_courses, calendar)
@@ -345,26 +333,15 @@ def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def append_check_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The check log after every scheduled load: one row per batch and check."""
-    from starloom.plans import loads
-    from starloom.session import scratch_path
-
     landed = LandedData(spark, source_dir).raws()
     calendar = _calendar(*landed.values())
     return loads.check_log(landed, calendar, scratch_path(spark, "check-log"))
 
 
-def as_load_time_(value):
-    from starloom.functions import as_load_time
-
-    return as_load_time(value)
 
 
 def export_warehouse_csv(spark: SparkSession, source_dir: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """Export the six tables as CSV folders; return the course export read back as text."""
-    from starloom.session import scratch_path
-    from starloom.sources.export import export_tables, read_export
-    from starloom.sources.schemas import DIM_COURSE
-
     build = _build(spark, source_dir, load_time)
     paths = export_tables(build.tables(), scratch_path(spark, "export"))
     return read_export(spark, paths["dim_course"], DIM_COURSE.fieldNames())

@@ -304,3 +304,12 @@ def table_sizes(wh: Warehouse) -> DataFrame:
 def skip_known(new: DataFrame, existing: DataFrame | None, key: list[str]) -> DataFrame:
     """Rows of ``new`` whose key is not stored yet (append-once semantics)."""
     return new if existing is None else not_yet_seen(new, existing, key)
+
+
+def export_all(wh: Warehouse, out_root: str) -> dict[str, str]:
+    """Export the published warehouse tables, one folder of CSV files with header per table."""
+    from starloom.sources.export import export_tables
+
+    m = wh.latest()
+    tables = {name: wh.read_path(name, m["tables"][name]) for name in WAREHOUSE_TABLES if name in m["tables"]}
+    return export_tables(tables, out_root)

@@ -119,3 +119,9 @@ class Warehouse:
         row = [(seq, label, load_time, tables)]
         manifest = self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1)
         manifest.write.mode("errorifexists").json(f"{self.root}/_manifests/{seq:010d}")
+
+
+def replace_table(wh: Warehouse, name: str, df: DataFrame, rules: TableRules | None = None) -> str:
+    """Full refresh of one table: write a new version, check it, then publish it alone."""
+    paths = wh.publish({name: df}, label=None, rules={name: rules} if rules else None)
+    return paths[name]
