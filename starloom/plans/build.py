@@ -2,13 +2,14 @@
 
 Each table is planned once and reused by everything that reads it, so a job
 asking for the mart and the checks plans the dimensions only once. Surrogate
-key assignment checkpoints its rows, which also cuts the lineage the later
-tables inherit.
+key assignment writes its rows out once, which also cuts the lineage the
+later tables inherit.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,6 +132,19 @@ class WarehouseBuild:
             self.dim_applicant, self.fact_preference, self.dim_course, self.dim_qualification, self.load_time
         )
 
+    def prepare(self, names: tuple[str, ...] = ("dim_course", "dim_applicant", "dim_qualification")) -> WarehouseBuild:
+        """Build independent tables at once from separate threads.
+
+        Each dimension's surrogate keys need a few small Spark jobs; running
+        the dimensions side by side lets their jobs share the cluster instead
+        of waiting for each other.
+        """
+        shared = (self.staged_applicants, self.staged_qualifications)  # planned once, before the threads
+        del shared
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            list(pool.map(lambda name: getattr(self, name), names))
+        return self
+
     def tables(self) -> dict[str, DataFrame]:
         """The six published tables, in load order."""
         return {

@@ -18,7 +18,7 @@ from starloom.operators import current_rows
 from starloom.plans import applicants, courses, loads, quality, staging
 from starloom.plans import mart as mart_plans
 from starloom.plans.build import DEFAULT_LOAD_TIME, LandedData, WarehouseBuild
-from starloom.session import scratch_path
+from starloom.session import materialize, scratch_path
 from starloom.sources.export import export_tables, read_export
 from starloom.sources.schemas import DIM_COURSE
 from starloom.sources.store import Warehouse
@@ -29,6 +29,10 @@ def _build(spark: SparkSession, source_dir: str, load_time: dt.datetime | str) -
     return WarehouseBuild.from_landed(LandedData(spark, source_dir), load_time)
 
 
+def _full_build(spark: SparkSession, source_dir: str, load_time: dt.datetime | str) -> WarehouseBuild:
+    return _build(spark, source_dir, load_time).prepare()
+
+
 # -- applicants -------------------------------------------------------------------
 
 
@@ -167,7 +171,7 @@ def dedup_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_preference(spark: SparkSession, source_dir: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """The preference fact rebuilt in full."""
-    return _build(spark, source_dir, load_time).fact_preference
+    return _full_build(spark, source_dir, load_time).fact_preference
 
 
 def preference_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,7 +197,7 @@ def best_atar_per_applicant(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def accepted_offers(spark: SparkSession, source_dir: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """The accepted-offers mart."""
-    return _build(spark, source_dir, load_time).accepted_offers
+    return _full_build(spark, source_dir, load_time).accepted_offers
 
 
 # -- checks on the built fact and mart ----------------------------------------------------------
@@ -256,14 +260,13 @@ def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     job on any error-level failure once the whole report is computed.
     """
     landed = LandedData(spark, source_dir)
-    b = WarehouseBuild.from_landed(landed)
+    b = WarehouseBuild.from_landed(landed).prepare()
+    fact = materialize(b.fact_preference, "checked-fact")
+    offers = materialize(
+        mart_plans.accepted_offers(b.dim_applicant, fact, b.dim_course, b.dim_qualification, b.load_time), "checked-mart"
+    )
     checks = quality.warehouse_checks(
-        landed.applicant_history,
-        b.fact_preference,
-        b.dim_course,
-        b.dim_qualification,
-        b.accepted_offers,
-        fk_dim_applicant=b.dim_applicant,
+        landed.applicant_history, fact, b.dim_course, b.dim_qualification, offers, fk_dim_applicant=b.dim_applicant
     )
     return quality.quality_report(checks)
 

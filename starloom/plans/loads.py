@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,22 +74,28 @@ def plan_load(
     """Next version of every warehouse table from all landed history and the stored state."""
     staged_a = staging.stage_applicants(raws["raw_applicants"])
     staged_q = staging.stage_qualifications(raws["raw_qualifications"])
-    dim_course = courses.upsert_courses(prior.get("dim_course"), staging.stage_courses(raws["raw_courses"]), load_time)
-    dim_course = dim_course
     latest = applicants.latest_rows(staged_a)
     prior_dim = prior.get("dim_applicant")
-    if prior_dim is None:
-        dim_applicant = applicants.full_load(latest, load_time)
-    else:
-        dim_applicant = applicants.merge_applicants(prior_dim, latest, load_time)
-    dim_applicant = dim_applicant
+
+    def build_courses():
+        return courses.upsert_courses(prior.get("dim_course"), staging.stage_courses(raws["raw_courses"]), load_time)
+
+    def build_applicants():
+        if prior_dim is None:
+            return applicants.full_load(latest, load_time)
+        return applicants.merge_applicants(prior_dim, latest, load_time)
+
+    def build_qualifications():
+        return qualifications.upsert_qualifications(prior.get("dim_qualification"), staged_q, staged_a, load_time)
+
+    # The three dimensions are independent; their key assignments run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        running = [pool.submit(f) for f in (build_courses, build_applicants, build_qualifications)]
+        dim_course, dim_applicant, dim_q = (r.result() for r in running)
     prior_rejects = prior.get("reject_qualifications")
     new_rejects = qualifications.reject_qualifications(staged_q, staged_a, raws["raw_qualifications"], load_time, prior_rejects)
     rejects = new_rejects if prior_rejects is None else prior_rejects.unionByName(new_rejects)
-    dim_q = qualifications.upsert_qualifications(prior.get("dim_qualification"), staged_q, staged_a, load_time)
-    dim_q = dim_q
     fact = preferences.fact_preference(raws["raw_preferences"], dim_applicant, dim_course, load_time)
-    fact = fact
     offers = mart.accepted_offers(dim_applicant, fact, dim_course, dim_q, load_time)
     return {
         "dim_course": dim_course,
