@@ -33,6 +33,11 @@ def _full_build(spark: SparkSession, source_dir: str, load_time: dt.datetime | s
     return _build(spark, source_dir, load_time).prepare()
 
 
+def _fact_build(spark: SparkSession, source_dir: str) -> WarehouseBuild:
+    """A build whose applicant and course dimensions are made side by side (all the fact needs)."""
+    return _build(spark, source_dir, DEFAULT_LOAD_TIME).prepare(("dim_course", "dim_applicant"))
+
+
 # -- applicants -------------------------------------------------------------------
 
 
@@ -181,7 +186,7 @@ def preference_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def accepted_course_per_applicant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each applicant's accepted course."""
-    b = _build(spark, source_dir, DEFAULT_LOAD_TIME)
+    b = _fact_build(spark, source_dir)
     return mart_plans.accepted_course_per_applicant(b.fact_preference, b.dim_course)
 
 
@@ -205,24 +210,24 @@ def accepted_offers(spark: SparkSession, source_dir: str, load_time=DEFAULT_LOAD
 
 def check_business_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business keys repeated in the built fact."""
-    return quality.check_business_key(_build(spark, source_dir, DEFAULT_LOAD_TIME).fact_preference)
+    return quality.check_business_key(_fact_build(spark, source_dir).fact_preference)
 
 
 def check_applicant_fk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose applicant key matches no version."""
-    b = _build(spark, source_dir, DEFAULT_LOAD_TIME)
+    b = _fact_build(spark, source_dir)
     return quality.check_applicant_fk(b.fact_preference, b.dim_applicant)
 
 
 def check_course_fk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose course key matches no course."""
-    b = _build(spark, source_dir, DEFAULT_LOAD_TIME)
+    b = _fact_build(spark, source_dir)
     return quality.check_course_fk(b.fact_preference, b.dim_course)
 
 
 def check_accepted_was_offered(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted preferences that were not offered."""
-    return quality.check_accepted_was_offered(_build(spark, source_dir, DEFAULT_LOAD_TIME).fact_preference)
+    return quality.check_accepted_was_offered(_fact_build(spark, source_dir).fact_preference)
 
 
 def check_code_format(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,24 +237,24 @@ def check_code_format(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_offer_below_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warning: offers below the course cutoff."""
-    b = _build(spark, source_dir, DEFAULT_LOAD_TIME)
+    b = _full_build(spark, source_dir, DEFAULT_LOAD_TIME)
     return quality.check_offer_below_cutoff(b.fact_preference, b.dim_course, b.dim_qualification)
 
 
 def check_mart_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applicants repeated in the mart."""
-    return quality.check_mart_grain(_build(spark, source_dir, DEFAULT_LOAD_TIME).accepted_offers)
+    return quality.check_mart_grain(_full_build(spark, source_dir, DEFAULT_LOAD_TIME).accepted_offers)
 
 
 def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mart size against the number of current applicants."""
-    b = _build(spark, source_dir, DEFAULT_LOAD_TIME)
+    b = _full_build(spark, source_dir, DEFAULT_LOAD_TIME)
     return quality.check_row_counts(b.accepted_offers, b.dim_applicant)
 
 
 def check_accepted_in_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted preferences whose applicant has no course in the mart."""
-    b = _build(spark, source_dir, DEFAULT_LOAD_TIME)
+    b = _full_build(spark, source_dir, DEFAULT_LOAD_TIME)
     return quality.check_accepted_in_mart(b.fact_preference, b.accepted_offers)
 
 
@@ -345,12 +350,12 @@ def append_check_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_warehouse_csv(spark: SparkSession, source_dir: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """Export the six tables as CSV folders; return the course export read back as text."""
-    build = _build(spark, source_dir, load_time)
+    build = _full_build(spark, source_dir, load_time)
     paths = export_tables(build.tables(), scratch_path(spark, "export"))
     return read_export(spark, paths["dim_course"], DIM_COURSE.fieldNames())
 
 
 def offers_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
     """Preferences, offers and acceptances per course and application year."""
-    b = _build(spark, source_dir, DEFAULT_LOAD_TIME)
+    b = _fact_build(spark, source_dir)
     return mart_plans.offers_per_course(b.fact_preference, b.dim_course)

@@ -216,13 +216,23 @@ def load_applicant_batch(
 def replay_rejects(
     raw_qualifications: DataFrame, raw_applicants: DataFrame, calendar: list[tuple[dt.date, dt.datetime]]
 ) -> DataFrame:
-    """The quarantine after one load per batch: each load appends orphans not yet quarantined."""
+    """The quarantine after one load per batch: each load appends orphans not yet quarantined.
+
+    Only the batch's own qualification rows can add rejects: an earlier row
+    either was quarantined (its id is now skipped) or had a known applicant,
+    and known applicants never disappear. So each load reads its batch, the
+    known applicant ids (kept as state and grown by each batch) and the
+    quarantine so far; the newest landed file of a new orphan id is in the
+    batch itself.
+    """
     quarantine: DataFrame | None = None
+    known: DataFrame | None = None
     for date, load_time in calendar:
-        staged_q = staging.stage_qualifications(rows_through(raw_qualifications, date))
-        staged_a = staging.stage_applicants(rows_through(raw_applicants, date))
+        batch_q = rows_on(raw_qualifications, date)
+        new_ids = qualifications.applicant_keys(staging.stage_applicants(rows_on(raw_applicants, date)))
+        known = materialize(new_ids if known is None else known.unionByName(new_ids).distinct(), "known-applicants")
         new = qualifications.reject_qualifications(
-            staged_q, staged_a, rows_through(raw_qualifications, date), load_time, quarantine
+            staging.stage_qualifications(batch_q), known, batch_q, load_time, quarantine
         )
         quarantine = new if quarantine is None else quarantine.unionByName(new)
         quarantine = materialize(quarantine, "quarantine")
@@ -280,11 +290,22 @@ def check_log(
     top = 0
     for date, load_time in calendar:
         through = {name: rows_through(df, date) for name, df in landed.items()}
-        dim, latest, top = applicants.load_batch(dim, latest, rows_on(landed["raw_applicants"], date), load_time, top)
         staged_a = staging.stage_applicants(through["raw_applicants"])
         staged_q = staging.stage_qualifications(through["raw_qualifications"])
-        dim_course = materialize(courses.dim_course(through["raw_courses"], load_time), "course-dim")
-        dim_q = materialize(qualifications.upsert_qualifications(None, staged_q, staged_a, load_time), "qual-dim")
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            loading = pool.submit(
+                applicants.load_batch, dim, latest, rows_on(landed["raw_applicants"], date), load_time, top
+            )
+            course_dim = pool.submit(
+                lambda: materialize(courses.dim_course(through["raw_courses"], load_time), "course-dim")
+            )
+            qual_dim = pool.submit(
+                lambda: materialize(
+                    qualifications.upsert_qualifications(None, staged_q, staged_a, load_time), "qual-dim"
+                )
+            )
+            dim, latest, top = loading.result()
+            dim_course, dim_q = course_dim.result(), qual_dim.result()
         fact = materialize(preferences.fact_preference(through["raw_preferences"], dim, dim_course, load_time), "fact")
         offers = materialize(mart.accepted_offers(dim, fact, dim_course, dim_q, load_time), "mart")
         report = run_checks(quality.warehouse_checks(dim, fact, dim_course, dim_q, offers))

@@ -13,7 +13,7 @@ from compare import as_multiset
 from starloom.plans import jobs, loads
 from starloom.plans.applicants import LATEST_ORDER
 from starloom.plans.build import WarehouseBuild
-from starloom.session import scratch_path
+from starloom.session import materialize, scratch_path
 from starloom.sources.export import as_export_text, export_csv, read_export
 from starloom.sources.landing import land_extract_files, read_landing_table
 from starloom.sources.schemas import DIM_APPLICANT
@@ -210,3 +210,28 @@ def test_rows_through_uses_pushed_down_range(spark, small_dir):
     raw = scan_table(spark, small_dir, "raw_applicants")
     plan = rows_through(raw, dt.date(2025, 1, 10))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "LessThan(load_ts" in plan
+
+
+def _rejects_from_all_history(raw_q, raw_a, calendar):
+    """Quarantine replay that re-stages every landed row at every load (the direct reading of the rules)."""
+    from starloom.plans import qualifications, staging
+
+    quarantine = None
+    for date, load_time in calendar:
+        staged_q = staging.stage_qualifications(rows_through(raw_q, date))
+        staged_a = staging.stage_applicants(rows_through(raw_a, date))
+        new = qualifications.reject_qualifications(staged_q, staged_a, rows_through(raw_q, date), load_time, quarantine)
+        quarantine = new if quarantine is None else quarantine.unionByName(new)
+        quarantine = materialize(quarantine, "test-quarantine")
+    return quarantine
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_replay_rejects_equals_all_history_replay(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    raw_q = scan_table(spark, source, "raw_qualifications")
+    raw_a = scan_table(spark, source, "raw_applicants")
+    calendar = batch_calendar(raw_q, raw_a)
+    got = jobs.replay_rejects(spark, source)
+    expected = _rejects_from_all_history(raw_q, raw_a, calendar)
+    assert _rows(got, got.columns) == _rows(expected, got.columns)
