@@ -257,6 +257,7 @@ def incremental_fact(
     an applicant or course appear once it arrives.
     """
     pending: DataFrame | None = None
+    dim_course: DataFrame | None = None
     dim_app = _empty_dim(raw_applicants.sparkSession)
     latest = None
     top = 0
@@ -267,7 +268,8 @@ def incremental_fact(
         pending = first_per_key(candidates, preferences.BUSINESS_KEY, [asc("preference_id")])
         pending = materialize(pending, "pending-preferences")
         dim_app, latest, top = applicants.load_batch(dim_app, latest, rows_on(raw_applicants, date), load_time, top)
-        dim_course = materialize(courses.dim_course(rows_through(raw_courses, date), load_time), "course-dim")
+        staged_courses = staging.stage_courses(rows_on(raw_courses, date))
+        dim_course = materialize(courses.upsert_courses(dim_course, staged_courses, load_time), "course-dim")
         fact = preferences.build_fact(pending, dim_app, dim_course, load_time)
     return fact
 
@@ -280,14 +282,18 @@ def check_log(
 ) -> DataFrame:
     """Append the thirteen-check report after every load to a log; return the whole log.
 
-    The warehouse after load k holds the applicant dimension loaded batch by
-    batch and the other tables built from batches 1..k. The log is appended
+    The warehouse after load k holds the applicant and course dimensions
+    loaded batch by batch, the qualification dimension upserted from batches
+    1..k (so a qualification whose applicant arrives later is loaded then),
+    and the fact and mart rebuilt; stored surrogate keys never change. The log is appended
     even when checks fail, and earlier entries are never rewritten.
     """
     spark = landed["raw_applicants"].sparkSession
     dim = _empty_dim(spark)
     latest = None
     top = 0
+    dim_course: DataFrame | None = None
+    dim_q: DataFrame | None = None
     for date, load_time in calendar:
         through = {name: rows_through(df, date) for name, df in landed.items()}
         staged_a = staging.stage_applicants(through["raw_applicants"])
@@ -297,11 +303,14 @@ def check_log(
                 applicants.load_batch, dim, latest, rows_on(landed["raw_applicants"], date), load_time, top
             )
             course_dim = pool.submit(
-                lambda: materialize(courses.dim_course(through["raw_courses"], load_time), "course-dim")
+                lambda: materialize(
+                    courses.upsert_courses(dim_course, staging.stage_courses(rows_on(landed["raw_courses"], date)), load_time),
+                    "course-dim",
+                )
             )
             qual_dim = pool.submit(
                 lambda: materialize(
-                    qualifications.upsert_qualifications(None, staged_q, staged_a, load_time), "qual-dim"
+                    qualifications.upsert_qualifications(dim_q, staged_q, staged_a, load_time), "qual-dim"
                 )
             )
             dim, latest, top = loading.result()
