@@ -49,10 +49,12 @@ def scd2_close(dim: DataFrame, changes: DataFrame, key: str, effective: str) ->
     """Close current versions of changed keys: ``valid_to`` = the change's ``effective``, not current.
 
     Every other column, including surrogate key and load time, is untouched,
-    and no row is added or removed.
+    and no row is added or removed. Rows with a NULL key match no change and
+    bypass the join.
     """
     hits = changes.select(F.col(key), F.col(effective).alias("__close_at"), F.lit(True).alias("__hit"))
-    joined = dim.join(hits, [key], "left")
+    keyless = dim.where(F.col(key).isNull())
+    joined = dim.where(F.col(key).isNotNull()).join(hits, [key], "left")
     closing = F.coalesce(F.col("__hit"), F.lit(False)) & F.coalesce(F.col(IS_CURRENT), F.lit(False))
     out = joined.withColumns(
         {
@@ -60,7 +62,7 @@ def scd2_close(dim: DataFrame, changes: DataFrame, key: str, effective: str) ->
             IS_CURRENT: F.when(closing, F.lit(False)).otherwise(F.col(IS_CURRENT)),
         }
     )
-    return out.select(*dim.columns)
+    return keyless.unionByName(out.select(*dim.columns))
 
 
 def scd2_versions(

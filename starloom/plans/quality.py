@@ -14,6 +14,7 @@ from starloom.operators import (
     constraint_report,
     current_rows,
     duplicate_keys,
+    find_orphans,
     run_checks,
 )
 from starloom.plans.mart import best_atar_per_applicant
@@ -69,13 +70,13 @@ def check_business_key(fact: DataFrame) -> DataFrame:
 def check_applicant_fk(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Fact rows whose applicant_sk matches no version (current or closed); NULL is reported."""
     keys = dim.select(F.col("applicant_sk").alias("__sk")).where(F.col("__sk").isNotNull())
-    return fact.join(keys, fact["applicant_sk"] == keys["__sk"], "left_anti").select("preference_id", "applicant_sk")
+    return find_orphans(fact, keys, {"applicant_sk": "__sk"}).select("preference_id", "applicant_sk")
 
 
 def check_course_fk(fact: DataFrame, dim_course: DataFrame) -> DataFrame:
     """Fact rows whose course_sk matches no course; NULL is reported."""
     keys = dim_course.select(F.col("course_sk").alias("__sk")).where(F.col("__sk").isNotNull())
-    return fact.join(keys, fact["course_sk"] == keys["__sk"], "left_anti").select("preference_id", "course_sk")
+    return find_orphans(fact, keys, {"course_sk": "__sk"}).select("preference_id", "course_sk")
 
 
 def check_accepted_was_offered(fact: DataFrame) -> DataFrame:

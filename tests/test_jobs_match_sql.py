@@ -16,28 +16,32 @@ QUALIFICATION_CONFLICT = "conflicting qualification rows in one batch"
 
 # The odd tables hold an applicant whose newest row has no updated_date, and
 # a course code and a qualification id with disagreeing rows in one batch, so
-# every job building those tables from scratch must refuse the load.
+# every job building those tables from scratch must refuse the load. Jobs that
+# build several dimensions at once may report any refusal among the ones
+# their dimensions meet.
+FACT_INPUTS = f"{NULL_VALID_FROM}|{COURSE_CONFLICT}"
+ALL_DIMENSIONS = f"{NULL_VALID_FROM}|{COURSE_CONFLICT}|{QUALIFICATION_CONFLICT}"
 REFUSED_ON_ODD = {
     "dim_applicant_full_load": NULL_VALID_FROM,
     "dim_course": COURSE_CONFLICT,
     "dim_qualification": QUALIFICATION_CONFLICT,
-    "fact_preference": NULL_VALID_FROM,
+    "fact_preference": FACT_INPUTS,
     "preference_orphans": COURSE_CONFLICT,
-    "accepted_course_per_applicant": NULL_VALID_FROM,
+    "accepted_course_per_applicant": FACT_INPUTS,
     "top_qualification_per_applicant": QUALIFICATION_CONFLICT,
     "best_atar_per_applicant": QUALIFICATION_CONFLICT,
-    "accepted_offers": NULL_VALID_FROM,
-    "offers_per_course": NULL_VALID_FROM,
-    "check_business_key": NULL_VALID_FROM,
-    "check_applicant_fk": NULL_VALID_FROM,
-    "check_course_fk": NULL_VALID_FROM,
-    "check_accepted_was_offered": NULL_VALID_FROM,
+    "accepted_offers": ALL_DIMENSIONS,
+    "offers_per_course": FACT_INPUTS,
+    "check_business_key": FACT_INPUTS,
+    "check_applicant_fk": FACT_INPUTS,
+    "check_course_fk": FACT_INPUTS,
+    "check_accepted_was_offered": FACT_INPUTS,
     "check_code_format": COURSE_CONFLICT,
-    "check_offer_below_cutoff": NULL_VALID_FROM,
-    "check_mart_grain": NULL_VALID_FROM,
-    "check_row_counts": NULL_VALID_FROM,
-    "check_accepted_in_mart": NULL_VALID_FROM,
-    "run_quality_checks": NULL_VALID_FROM,
+    "check_offer_below_cutoff": ALL_DIMENSIONS,
+    "check_mart_grain": ALL_DIMENSIONS,
+    "check_row_counts": ALL_DIMENSIONS,
+    "check_accepted_in_mart": ALL_DIMENSIONS,
+    "run_quality_checks": ALL_DIMENSIONS,
 }
 
 # What makes each refusal right, stated over the odd tables.
