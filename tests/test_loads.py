@@ -235,3 +235,18 @@ def test_replay_rejects_equals_all_history_replay(spark, data_root, folder):
     got = jobs.replay_rejects(spark, source)
     expected = _rejects_from_all_history(raw_q, raw_a, calendar)
     assert _rows(got, got.columns) == _rows(expected, got.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merging_the_same_history_again_changes_nothing(spark, data_root, folder):
+    from starloom.plans import applicants
+
+    source = f"{data_root}/{folder}"
+    history = scan_table(spark, source, "applicant_history")
+    latest = applicants.latest_applicant_rows(scan_table(spark, source, "raw_applicants"))
+    once = materialize(applicants.merge_applicants(history, latest, dt.datetime(2026, 1, 1)), "merge-once")
+    twice = applicants.merge_applicants(once, latest, dt.datetime(2026, 2, 1))
+    assert _rows(twice, twice.columns) == _rows(once, once.columns)
+    current = once.where("is_current AND applicant_id IS NOT NULL").groupBy("applicant_id").count()
+    changed = applicants.applicant_changes(latest, history).select("applicant_id")
+    assert current.join(changed, "applicant_id").where("count > 1").count() == 0
