@@ -283,9 +283,11 @@ def check_log(
     """Append the thirteen-check report after every load to a log; return the whole log.
 
     The warehouse after load k holds the applicant and course dimensions
-    loaded batch by batch, the qualification dimension upserted from batches
-    1..k (so a qualification whose applicant arrives later is loaded then),
-    and the fact and mart rebuilt; stored surrogate keys never change. The log is appended
+    loaded batch by batch, the qualification dimension built from batches
+    1..k (a qualification takes its applicant from its earliest row whose
+    applicant is known by then),
+    the deduplicated preferences kept as state and grown by each batch, and
+    the fact and mart rebuilt from them; stored surrogate keys never change. The log is appended
     even when checks fail, and earlier entries are never rewritten.
     """
     spark = landed["raw_applicants"].sparkSession
@@ -293,7 +295,7 @@ def check_log(
     latest = None
     top = 0
     dim_course: DataFrame | None = None
-    dim_q: DataFrame | None = None
+    pending: DataFrame | None = None
     for date, load_time in calendar:
         through = {name: rows_through(df, date) for name, df in landed.items()}
         staged_a = staging.stage_applicants(through["raw_applicants"])
@@ -310,12 +312,19 @@ def check_log(
             )
             qual_dim = pool.submit(
                 lambda: materialize(
-                    qualifications.upsert_qualifications(dim_q, staged_q, staged_a, load_time), "qual-dim"
+                    qualifications.upsert_qualifications(None, staged_q, staged_a, load_time), "qual-dim"
                 )
             )
             dim, latest, top = loading.result()
             dim_course, dim_q = course_dim.result(), qual_dim.result()
-        fact = materialize(preferences.fact_preference(through["raw_preferences"], dim, dim_course, load_time), "fact")
+        batch_prefs = preferences.typed_preferences(rows_on(landed["raw_preferences"], date))
+        candidates = batch_prefs.select(*preferences.DEDUP_COLUMNS)
+        if pending is not None:
+            candidates = pending.unionByName(candidates)
+        pending = materialize(
+            first_per_key(candidates, preferences.BUSINESS_KEY, [asc("preference_id")]), "pending-preferences"
+        )
+        fact = materialize(preferences.build_fact(pending, dim, dim_course, load_time), "fact")
         offers = materialize(mart.accepted_offers(dim, fact, dim_course, dim_q, load_time), "mart")
         report = run_checks(quality.warehouse_checks(dim, fact, dim_course, dim_q, offers))
         entry = report.select(F.lit(date).alias("batch_date"), "check", "severity", "violations", "status")

@@ -127,6 +127,17 @@ def test_check_log_has_every_check_per_batch(spark, small_dir):
     batches = len(batch_calendar(*raws))
     assert log.count() == 13 * batches
     assert log.select("batch_date", "check").distinct().count() == 13 * batches
+    last = log.agg(F.max("batch_date")).first()[0]
+    final = {r["check"]: r["violations"] for r in log.where(F.col("batch_date") == F.lit(last)).collect()}
+    from starloom.plans import quality
+
+    full = WarehouseBuild.from_landed(jobs.LandedData(spark, small_dir))
+    assert final["check_accepted_was_offered"] == quality.check_accepted_was_offered(full.fact_preference).count()
+    assert final["check_business_key"] == quality.check_business_key(full.fact_preference).count()
+    assert final["check_code_format"] == quality.check_code_format(full.dim_course).count()
+    assert final["check_offer_below_cutoff"] == quality.check_offer_below_cutoff(
+        full.fact_preference, full.dim_course, full.dim_qualification
+    ).count()
 
 
 def test_replay_rejects_keep_first_reject_time(spark, small_dir):
