@@ -112,3 +112,16 @@ def test_code_format_rejects_trailing_newline_and_case(spark):
 def test_batch_time_is_zone_less(spark):
     row = spark.range(1).select(batch_time("2026-01-01 00:00:00").alias("t")).first()
     assert row["t"] == dt.datetime(2026, 1, 1)
+
+
+def test_strict_casts_fail_even_without_ansi_mode(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="cannot convert"):
+            one_column(spark, ["12x"], to_int)
+        with pytest.raises(Exception, match="cannot convert"):
+            one_column(spark, ["2025-13-01"], to_iso_date)
+        assert one_column(spark, [" 7 "], lambda c: to_int(trim_text(c))) == [7]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
