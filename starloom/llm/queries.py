@@ -6,14 +6,22 @@ Parquet. Each function adapts an operator's output to a compact digest.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.html_text import extract_text
 from starloom.llm.language import identify_language, learn_languages
+from starloom.llm.packing import pack_documents
+from starloom.llm.pieces import decode_pieces, encode_pieces
 from starloom.llm.quality_model import learn_quality, quality_score
 from starloom.llm.quality_rules import judge_quality
 from starloom.llm.secrets import PATTERNS, find_secrets
 from starloom.llm.simhash import near_duplicate_groups
+from starloom.llm.topk import nearest_by_product
+from starloom.llm.warc import read_archives, write_archives
+from starloom.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +94,57 @@ def document_languages(spark: SparkSession, folder: str, folds: int = 4, held_ou
     fold = _fold("doc_id", folds)
     named = identify_language(documents, learn_languages(documents.where(fold != held_out)))
     return named.select("doc_id", (fold == held_out).alias("held_out"), "language.lang_pred", "language.score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives in the shared folder, read them back, and list the records."""
+    pages = _table(spark, folder, "pages")
+    records = read_archives(write_archives(pages, scratch_path(spark, "warc")), with_payload=False)
+    key = pages.schema["page_id"].dataType
+
+    def page(name: str) -> Column:
+        return F.when(F.col(name) != "", F.col(name)).cast(key)
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces in training sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json`` and defaults to the environment variable TOKENIZER_DIR.
+    """
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    return pack_documents(_table(spark, folder, "documents"), path, with_ids=False)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    return extract_text(_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str, every: int = 100, k: int = 10, scale: int = 1024) -> DataFrame:
+    """The ``k`` best inner products for each row whose id is divisible by ``every``, over components in 1/``scale`` steps."""
+    rows = _table(spark, folder, "embeddings")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    whole = rows.where(finite).select("vec_id", steps.alias("vector"))
+    return nearest_by_product(whole, F.col("vec_id") % every == 0, k=k)
+
+
+def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, n: int = 3) -> DataFrame:
+    """The ``n`` best segmentations of every document: scores, piece counts and digests, and whether the best decodes back.
+
+    ``tokenizer_dir`` holds ``piece_bpe_32k.model`` and defaults to the environment variable TOKENIZER_DIR.
+    """
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    encoded = encode_pieces(_table(spark, folder, "documents"), path, n=n)
+    decoded = decode_pieces(encoded.withColumn("ids", F.get("segmentations", F.lit(0))["ids"]), path, into="decoded")
+    digests = F.transform(
+        "segmentations",
+        lambda s: F.struct(s["score"].alias("score"), F.size(s["ids"]).alias("n_pieces"), F.xxhash64(s["ids"]).alias("ids_hash")),
+    )
+    return decoded.select(
+        "doc_id", F.size("ids").alias("n_pieces"), digests.alias("segmentations"), F.col("decoded").eqNullSafe(F.col("text")).alias("exact")
+    )
