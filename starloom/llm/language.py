@@ -45,26 +45,46 @@ def ngram_slots(text: str) -> np.ndarray:
     return np.concatenate(present).astype(np.int32)
 
 
+@dataclass(frozen=True)
+class Landmarks:
+    """Presence of n-grams in the landmark texts (slots by landmarks, 0 or 1), and set sizes per n-gram length."""
+
+    present: np.ndarray
+    sizes: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Landmark n-grams (slots by landmarks), and ridge weights from similarities to languages."""
+    """Landmarks, and ridge weights from similarities to languages (the last row is the bias)."""
 
-    landmarks: np.ndarray
+    landmarks: Landmarks
     weights: np.ndarray
     languages: tuple[str, ...]
 
 
-def similarities(texts: list[np.ndarray], landmarks: np.ndarray) -> np.ndarray:
+def _by_length(slots: np.ndarray) -> list[np.ndarray]:
+    return np.split(slots, np.searchsorted(slots, SLOTS * np.arange(1, len(LENGTHS))))
+
+
+def make_landmarks(texts: list[np.ndarray]) -> Landmarks:
+    """Landmarks from the n-gram slots of some texts."""
+    present = np.zeros((len(LENGTHS) * SLOTS, len(texts)), dtype=np.uint8)
+    for column, slots in enumerate(texts):
+        present[slots, column] = 1
+    return Landmarks(present, np.array([[max(1, len(p)) for p in _by_length(s)] for s in texts]).reshape(-1, len(LENGTHS)).T)
+
+
+def similarities(texts: list[np.ndarray], landmarks: Landmarks, rows: int = 4096) -> np.ndarray:
     """Kernel values of every text with every landmark: a sparse 0/1 matrix times the landmark matrix.
 
     Per n-gram length the overlap is divided by the geometric mean of the two
-    set sizes; ``landmarks`` is already divided by its own part.
+    set sizes, and lengths are averaged. ``rows`` landmark rows are summed at a time.
     """
-    out = np.zeros((len(texts), landmarks.shape[1]), dtype=np.float32)
+    out = np.zeros((len(texts), landmarks.present.shape[1]))
     for row, slots in enumerate(texts):
-        for part in np.split(slots, np.searchsorted(slots, SLOTS * np.arange(1, len(LENGTHS)))):
-            if len(part):
-                out[row] += landmarks[part].sum(axis=0) / np.sqrt(len(part))
+        for part, sizes in zip(_by_length(slots), landmarks.sizes, strict=True):
+            shared = sum(landmarks.present[part[at : at + rows]].sum(axis=0, dtype=np.int32) for at in range(0, len(part), rows))
+            out[row] += shared / np.sqrt(max(1, len(part)) * sizes)
     return out / len(LENGTHS)
 
 
@@ -74,23 +94,19 @@ def fit_language_model(
     """Fit landmarks and one-versus-rest kernel ridge weights on (language, slots) examples."""
     languages = tuple(sorted({language for language, _ in examples}))
     if not languages:
-        return LanguageModel(np.zeros((len(LENGTHS) * SLOTS, 1), np.float32), np.zeros((1, 0)), ())
+        return LanguageModel(make_landmarks([]), np.zeros((1, 0)), ())
     by_language = {language: [s for x, s in examples if x == language] for language in languages}
     # Long texts first: they hold the most n-grams of their language.
     chosen = [s for xs in by_language.values() for s in sorted(xs, key=len, reverse=True)[:landmarks_per_language]]
-    matrix = np.zeros((len(LENGTHS) * SLOTS, len(chosen)), dtype=np.float32)
-    for column, slots in enumerate(chosen):
-        for part in np.split(slots, np.searchsorted(slots, SLOTS * np.arange(1, len(LENGTHS)))):
-            if len(part):
-                matrix[part, column] = 1 / np.sqrt(len(part))
-    values, vectors = np.linalg.eigh(similarities(chosen, matrix).astype(np.float64))
+    landmarks = make_landmarks(chosen)
+    values, vectors = np.linalg.eigh(similarities(chosen, landmarks))
     usable = values > 1e-6 * values.max()
     project = vectors[:, usable] / np.sqrt(values[usable])
-    mapped = similarities([s for _, s in examples], matrix).astype(np.float64) @ project
+    mapped = similarities([s for _, s in examples], landmarks) @ project
     mapped = np.hstack([mapped, np.ones((len(mapped), 1))])
     targets = np.array([[1.0 if x == language else -1.0 for language in languages] for x, _ in examples])
     solved = np.linalg.solve(mapped.T @ mapped + ridge * len(mapped) * 1e-2 * np.eye(mapped.shape[1]), mapped.T @ targets)
-    return LanguageModel(matrix, np.vstack([project @ solved[:-1], solved[-1:]]), languages)
+    return LanguageModel(landmarks, np.vstack([project @ solved[:-1], solved[-1:]]), languages)
 
 
 def learn_languages(
