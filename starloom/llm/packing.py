@@ -54,7 +54,13 @@ class WordTokenizer:
         parts = _LETTERS.fullmatch(word) if self.plain else None
         if not parts:
             return self._encode(word)
-        return self._letters(parts[1]) + (self._encode(parts[2]) if parts[2] else b"")
+        stem, marks = parts.groups()
+        known = self.known.get(stem) or self._letters(stem)
+        self.known[stem] = known
+        if marks:
+            self.known[marks] = self.known.get(marks) or self._encode(marks)
+            known += self.known[marks]
+        return known
 
     def ids(self, text: str) -> bytes:
         """The ids of ``text``, as bytes."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.columns import let, words
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish, as they stand inside sentences.
 STOP_WORDS = (
     "a", "an", "and", "are", "as", "at", "be", "by", "for", "from", "in", "is", "it", "of", "on", "or", "that", "the",
     "this", "to", "was", "with",
@@ -22,6 +22,9 @@ STOP_WORDS = (
     "con", "del", "el", "en", "las", "los", "no", "por", "se", "y",
 )
 
+# A whole word without any letter.
+_NO_LETTER_WORD = "(?<![^\\t-\\r ])[^\\p{L}\\t-\\r ]++(?![^\\t-\\r ])"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -92,8 +95,8 @@ def text_measures(text: Column) -> Column:
             long(F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
             _repeat_words(ws).alias("n_repeat_words"),
             long(F.size(lines)).alias("n_lines"),
-            long(F.size(F.filter(ws, lambda w: F.lower(w).isin(*STOP_WORDS)))).alias("n_stop_words"),
-            long(F.size(F.filter(ws, lambda w: w.rlike("\\p{L}")))).alias("n_letter_words"),
+            long(F.size(F.filter(ws, lambda w: w.isin(*STOP_WORDS)))).alias("n_stop_words"),
+            long(F.size(ws) - F.regexp_count(text, F.lit(_NO_LETTER_WORD))).alias("n_letter_words"),
             long(F.size(F.filter(lines, lambda x: x.rlike("^[\\t-\\r ]*[-*•‣·]")))).alias("n_bullet_lines"),
             long(F.size(F.filter(lines, lambda x: x.rlike("(\\.\\.\\.|…)[\\t-\\r ]*$")))).alias("n_ellipsis_lines"),
         )
