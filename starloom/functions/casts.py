@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, DecimalType
 from starloom.functions.text import _col
 
 # Calendar dates are written year-month-day with zero padding.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _strict(raw: Column, typed: Column, what: str) -> Column:

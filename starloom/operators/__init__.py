@@ -15,7 +15,6 @@ from starloom.operators.ordering import (
     sort_keys,
     top_per_group,
 )
-from starloom.operators.projection import drop_null_keys, filter_rows, stage_columns
 from starloom.operators.quarantine import quarantine_orphans
 from starloom.operators.relational import (
     attach_lineage,
@@ -56,11 +55,9 @@ __all__ = [
     "dedup_business_key",
     "dedup_latest",
     "desc",
-    "drop_null_keys",
     "duplicate_keys",
     "enforce_constraints",
     "enrich_left",
-    "filter_rows",
     "find_orphans",
     "first_per_key",
     "keep_matched",
@@ -80,7 +77,6 @@ __all__ = [
     "scd2_open",
     "scd2_versions",
     "sort_keys",
-    "stage_columns",
     "top_per_group",
     "upsert_type1",
 ]

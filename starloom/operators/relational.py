@@ -37,24 +37,13 @@ def enrich_left(base: DataFrame, *sides: tuple[DataFrame, Sequence[str]]) -> Dat
     return out
 
 
-def _any_null(df: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = df[c].isNull()
-        cond = term if cond is None else cond | term
-    return cond
-
-
 def find_orphans(child: DataFrame, parent: DataFrame, on: Sequence[str] | dict[str, str]) -> DataFrame:
-    """Child rows with no parent; a NULL child key is an orphan.
+    """Child rows with no parent; a NULL child key matches nothing, so it is an orphan.
 
-    Rows with a NULL key can match nothing, so they skip the join: however
-    many there are, they never meet in one join task.
+    One anti join reads the child once; adaptive execution splits a partition
+    that many equal or NULL keys make too large.
     """
-    child_cols = list(on.keys()) if isinstance(on, dict) else list(on)
-    missing = _any_null(child, child_cols)
-    keyed = child.where(~missing)
-    return child.where(missing).unionByName(keyed.join(parent, _on(keyed, parent, on), "left_anti"))
+    return child.join(parent, _on(child, parent, on), "left_anti")
 
 
 def not_yet_seen(new: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:

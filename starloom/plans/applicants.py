@@ -134,6 +134,19 @@ def current_applicants(dim: DataFrame) -> DataFrame:
     return current_rows(dim)
 
 
+def applicants_as_of(dim: DataFrame, date: dt.date) -> DataFrame:
+    """The version of every applicant that was valid on ``date``, all columns unchanged.
+
+    A version is valid from its first day until the day before ``valid_to``, so
+    on the day of a change the new one counts. Of several valid versions the
+    latest start wins, then the greatest key.
+    """
+    day = F.lit(date).cast("date")
+    valid = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+    rows = dim.where(F.col(KEY).isNotNull() & valid)
+    return first_per_key(rows, [KEY], [desc("valid_from"), desc(SK)])
+
+
 def load_batch(
     dim: DataFrame,
     latest: DataFrame | None,

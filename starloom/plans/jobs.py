@@ -90,6 +90,11 @@ def dim_applicant_merge(spark: SparkSession, source_dir: str, load_time=DEFAULT_
     return applicants.merge_applicants(landed.applicant_history, latest, load_time)
 
 
+def applicant_as_of(spark: SparkSession, source_dir: str, date: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Each applicant as known on ``date``: a point-in-time lookup over the stored versions."""
+    return applicants.applicants_as_of(LandedData(spark, source_dir).applicant_history, date)
+
+
 def current_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current versions of the stored applicant dimension."""
     return current_rows(LandedData(spark, source_dir).applicant_history)
@@ -297,7 +302,7 @@ def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     date, load_time = _calendar(*landed.values())[0]
     wh = _warehouse(spark, "initial-load")
     loads.declare_tables(wh)
-    loads.run_load(wh, {n: rows_on(df, date) for n, df in landed.items()}, date, load_time)
+    loads.run_load(wh, {n: rows_on(df, date) for n, df in landed.items()}, load_time)
     return wh.read("accepted_offers")
 
 
@@ -359,3 +364,15 @@ def offers_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
     """Preferences, offers and acceptances per course and application year."""
     b = _fact_build(spark, source_dir)
     return mart_plans.offers_per_course(b.fact_preference, b.dim_course)
+
+
+def course_entry_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lowest, median and highest entry score of offers per course and year, against the cutoff."""
+    b = _full_build(spark, source_dir, DEFAULT_LOAD_TIME)
+    return mart_plans.course_entry_scores(b.fact_preference, b.dim_course, b.dim_qualification)
+
+
+def offers_by_state_at_offer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offers by the applicant's state on the offer date and by their current state."""
+    fact = _fact_build(spark, source_dir).fact_preference
+    return mart_plans.offers_by_state_at_offer(fact, replay_batches(spark, source_dir))

@@ -3,8 +3,8 @@
 A load lands one batch of extracts, rebuilds every table against the stored
 state, checks the declared constraints of what it wrote and publishes all
 tables together (see ``starloom.sources.store``). A load is labelled with its
-batch date; running a published batch again does nothing, so a restarted
-schedule never applies a batch twice.
+load time; running a published load again does nothing, so a restarted
+schedule never applies one twice.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from starloom.functions import as_load_time
 from starloom.operators import TableRules, asc, first_per_key, not_yet_seen, run_checks
 from starloom.plans import applicants, courses, mart, preferences, qualifications, quality, staging
 from starloom.session import materialize
+from starloom.sources.landing import append_raw, load_label
 from starloom.sources.schemas import RAW_SCHEMAS
 from starloom.sources.store import Warehouse
 from starloom.sources.tables import rows_on, rows_through
@@ -54,10 +55,9 @@ TABLE_RULES = {
 # -- landing --------------------------------------------------------------------------
 
 
-def land_batch(wh: Warehouse, name: str, rows: DataFrame, batch_date: dt.date) -> None:
-    """Write one batch of a landing table to its own folder; re-landing the batch replaces it."""
-    cols = RAW_SCHEMAS[name].fieldNames()
-    rows.select(*cols).write.mode("overwrite").parquet(f"{wh.root}/landing/{name}/{batch_date.isoformat()}")
+def land_batch(wh: Warehouse, name: str, rows: DataFrame, load_time: dt.datetime) -> None:
+    """Append one load's rows to a landing table; landing the same load again replaces them."""
+    append_raw(rows.select(*RAW_SCHEMAS[name].fieldNames()), f"{wh.root}/landing", name, load_time)
 
 
 def read_landing(wh: Warehouse, name: str) -> DataFrame:
@@ -95,7 +95,8 @@ def plan_load(
     prior_rejects = prior.get("reject_qualifications")
     new_rejects = qualifications.reject_qualifications(staged_q, staged_a, raws["raw_qualifications"], load_time, prior_rejects)
     rejects = new_rejects if prior_rejects is None else prior_rejects.unionByName(new_rejects)
-    fact = preferences.fact_preference(raws["raw_preferences"], dim_applicant, dim_course, load_time)
+    # Written once: the mart and the published table both read the finished fact.
+    fact = materialize(preferences.fact_preference(raws["raw_preferences"], dim_applicant, dim_course, load_time), "fact")
     offers = mart.accepted_offers(dim_applicant, fact, dim_course, dim_q, load_time)
     return {
         "dim_course": dim_course,
@@ -117,20 +118,20 @@ def _prior(wh: Warehouse) -> dict[str, DataFrame | None]:
 def run_load(
     wh: Warehouse,
     batch: dict[str, DataFrame],
-    batch_date: dt.date,
     load_time: dt.datetime | str,
     before_publish: Callable[[str], None] | None = None,
 ) -> bool:
     """Land ``batch`` (landing table name to its rows) and publish the next warehouse version.
 
-    Returns False, doing nothing, when this batch date was already published.
+    Returns False, doing nothing, when the load of this time was already
+    published. Several loads on one day are separate loads.
     """
-    label = batch_date.isoformat()
+    load_time = as_load_time(load_time)
+    label = load_label(load_time)
     if label in wh.published_labels():
         return False
-    load_time = as_load_time(load_time)
     for name, rows in batch.items():
-        land_batch(wh, name, rows, batch_date)
+        land_batch(wh, name, rows, load_time)
     raws = {name: read_landing(wh, name) for name in RAW_SCHEMAS}
     tables = plan_load(raws, _prior(wh), load_time)
     wh.publish(tables, label=label, load_time=load_time, rules=TABLE_RULES, before_publish=before_publish)
@@ -152,7 +153,7 @@ def load_schedule(
     declare_tables(wh)
     for date, load_time in calendar:
         batch = {name: rows_on(df, date) for name, df in landed.items()}
-        run_load(wh, batch, date, load_time)
+        run_load(wh, batch, load_time)
         if after_load is not None:
             after_load(date, _prior(wh))
 
@@ -181,35 +182,6 @@ def _empty_dim(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], DIM_APPLICANT)
 
 
-def load_applicant_batch(
-    wh: Warehouse,
-    raw_applicants: DataFrame,
-    batch_date: dt.date,
-    load_time: dt.datetime,
-    before_publish: Callable[[str], None] | None = None,
-) -> bool:
-    """Merge batches up to ``batch_date`` into the stored applicant dimension and publish it.
-
-    Skips a batch already published, so a restarted load adds no version twice.
-    """
-    label = batch_date.isoformat()
-    if label in wh.published_labels():
-        return False
-    prior = wh.read("dim_applicant")
-    if prior is None:
-        prior = _empty_dim(wh.spark)
-    latest = applicants.latest_rows(staging.stage_applicants(rows_through(raw_applicants, batch_date)))
-    nxt = applicants.merge_applicants(prior, latest, load_time)
-    wh.publish(
-        {"dim_applicant": nxt},
-        label=label,
-        load_time=load_time,
-        rules={"dim_applicant": TABLE_RULES["dim_applicant"]},
-        before_publish=before_publish,
-    )
-    return True
-
-
 # -- quarantine accumulated over loads ------------------------------------------------------
 
 

@@ -89,3 +89,46 @@ def offers_per_course(fact: DataFrame, dim_course: DataFrame) -> DataFrame:
         "accepted",
         "accepted_without_offer",
     )
+
+
+def course_entry_scores(fact: DataFrame, dim_course: DataFrame, dim_qualification: DataFrame) -> DataFrame:
+    """Scores of applicants offered each course per year, against the published cutoff.
+
+    The median is a score that occurs: the smallest one that at least half of
+    the scored offers do not exceed. Scores have few distinct values, so a
+    course with very many offers stays small in every aggregate.
+    """
+    best = best_atar_per_applicant(dim_qualification)
+    cutoffs = dim_course.select("course_code", "atar_cutoff")
+    offers = fact.where(F.col("offer_status") == "Offered").select("course_code", "application_year", "applicant_id")
+    scored = offers.join(best, ["applicant_id"], "left").join(cutoffs, ["course_code"], "left")
+    middle = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY atar_score)").cast("decimal(5,2)")
+    return scored.groupBy("course_code", "application_year").agg(
+        F.count("*").alias("offers"),
+        F.count("atar_score").alias("scored"),
+        F.min("atar_score").alias("lowest_score"),
+        middle.alias("median_score"),
+        F.max("atar_score").alias("highest_score"),
+        F.max("atar_cutoff").alias("atar_cutoff"),
+        F.count_if(F.col("atar_score") < F.col("atar_cutoff")).alias("below_cutoff"),
+    )
+
+
+def offers_by_state_at_offer(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Offers and acceptances by the applicant's state when the offer was made, and by their state now.
+
+    ``history`` holds every version of the applicants; versions of one applicant
+    do not overlap, so an offer meets at most one valid version and one current
+    one. Offers that no version covers count under a NULL state.
+    """
+    offers = fact.where((F.col("offer_status") == "Offered") & F.col("offer_date").isNotNull())
+    then, now = history.alias("then"), current_rows(history).select("applicant_id", F.col("state").alias("current_state"))
+    valid = (
+        (F.col("offer.applicant_id") == F.col("then.applicant_id"))
+        & (F.col("then.valid_from") <= F.col("offer.offer_date"))
+        & (F.col("then.valid_to").isNull() | (F.col("then.valid_to") > F.col("offer.offer_date")))
+    )
+    placed = offers.alias("offer").join(then, valid, "left").select("offer.*", F.col("then.state").alias("state_at_offer"))
+    return placed.join(now, ["applicant_id"], "left").groupBy("application_year", "state_at_offer", "current_state").agg(
+        F.count("*").alias("offers"), F.count_if(F.col("response") == "Accepted").alias("accepted")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import batch_time, to_int, trim_text
-from starloom.operators import asc, current_rows, find_orphans, first_per_key
+from starloom.operators import asc, current_rows, first_per_key
 from starloom.plans.staging import clean_event_date, clean_offer_status, clean_response, preference_business_key
 from starloom.sources.schemas import FACT_PREFERENCE
 
@@ -74,15 +74,12 @@ def fact_preference(
 def preference_orphans(dedup: DataFrame, applicants: DataFrame, dim_course: DataFrame) -> DataFrame:
     """Deduplicated preferences the fact leaves out, with the first reason that applies.
 
-    Unknown applicants are found first, then unknown courses among the rest;
-    rows with a NULL key are orphans without meeting the join.
+    Unknown applicants come before unknown courses. Each preference is flagged
+    by two left joins, so the landed rows are read and deduplicated once.
     """
     cols = ["preference_id", "applicant_id", "course_code", "application_year"]
-    known_app = applicants.select("applicant_id").where(F.col("applicant_id").isNotNull()).distinct()
-    known_course = dim_course.select("course_code").where(F.col("course_code").isNotNull()).distinct()
-    no_applicant = find_orphans(dedup.select(*cols), known_app, ["applicant_id"])
-    with_applicant = dedup.select(*cols).join(known_app, ["applicant_id"], "left_semi")
-    no_course = find_orphans(with_applicant, known_course, ["course_code"])
-    return no_applicant.withColumn("reason", F.lit("orphan_applicant_id")).unionByName(
-        no_course.withColumn("reason", F.lit("orphan_course_code"))
-    ).select(*cols, "reason")
+    known_app = applicants.select("applicant_id").distinct().withColumn("__applicant", F.lit(True))
+    known_course = dim_course.select("course_code").distinct().withColumn("__course", F.lit(True))
+    flagged = dedup.select(*cols).join(known_app, ["applicant_id"], "left").join(known_course, ["course_code"], "left")
+    reason = F.when(F.col("__applicant").isNull(), "orphan_applicant_id").when(F.col("__course").isNull(), "orphan_course_code")
+    return flagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*cols, "reason")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, TimestampNTZType, TimestampType
 
@@ -30,13 +30,6 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def timestamp_text(c: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` plus ``.fraction`` (no trailing zeros) when the fraction is not zero."""
-    whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.regexp_replace(F.date_format(c, "SSSSSS"), "0+$", "")
-    return F.when(c.isNull(), F.lit(None)).when(fraction == F.lit(""), whole).otherwise(F.concat(whole, F.lit("."), fraction))
-
-
 def as_export_text(df: DataFrame) -> DataFrame:
     """Every column rendered as the text the export writes."""
     cols = []
@@ -46,7 +39,8 @@ def as_export_text(df: DataFrame) -> DataFrame:
         if isinstance(t, BooleanType):
             text = F.when(c, F.lit("t")).when(~c, F.lit("f"))
         elif isinstance(t, (TimestampNTZType, TimestampType)):
-            text = timestamp_text(c)
+            # The cast writes a fraction only when there is one and never shifts zone-less times.
+            text = c.cast("string")
         elif isinstance(t, DateType):
             text = F.date_format(c, "yyyy-MM-dd")
         elif isinstance(t, StringType):
@@ -67,7 +61,7 @@ def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     """Read an export back with every column as text (NULL and '' kept apart)."""
     from starloom.sources.landing import CSV_READ_OPTIONS
 
-    df = spark.read.schema(text_schema(columns)).options(**CSV_READ_OPTIONS).csv(path)
+    df = spark.read.schema(text_schema(columns)).options(**CSV_READ_OPTIONS, multiLine=True).csv(path)
     return df.select(
         *[F.when(F.col(c) == F.lit(EMPTY_FIELD_MARKER), F.lit("")).otherwise(F.col(c)).alias(c) for c in columns]
     )

@@ -118,7 +118,8 @@ class Warehouse:
         tables.update(paths)
         row = [(seq, label, load_time, tables)]
         manifest = self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1)
-        manifest.write.mode("errorifexists").json(f"{self.root}/_manifests/{seq:010d}")
+        # A stopped attempt leaves a folder without rows, which no reader sees and no later attempt meets.
+        manifest.write.mode("errorifexists").json(f"{self.root}/_manifests/{seq:010d}-{uuid.uuid4().hex}")
 
 
 def replace_table(wh: Warehouse, name: str, df: DataFrame, rules: TableRules | None = None) -> str:

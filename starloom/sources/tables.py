@@ -31,7 +31,9 @@ def batch_calendar(*raws: DataFrame) -> list[tuple[dt.date, dt.datetime]]:
     for t in per_table[1:]:
         both = both.unionByName(t)
     rows = both.groupBy("batch_date").agg(F.max("load_time").alias("load_time")).collect()
-    return sorted((r["batch_date"], r["load_time"]) for r in rows if r["batch_date"] is not None)
+    if any(r["batch_date"] is None for r in rows):
+        raise ValueError("landed rows without a load_ts belong to no batch")
+    return sorted((r["batch_date"], r["load_time"]) for r in rows)
 
 
 def _day_start(date: dt.date):

@@ -6,9 +6,10 @@ they are merged one calendar date at a time, in date order, because merging
 two batches at once would lose the versions between them. The newest staged
 row per applicant is kept as a table next to the dimension and updated from
 new rows only, so a merge never rereads earlier batches. Both tables are
-published together per batch, labelled with the batch date: a restarted
-stream skips every batch already published, and the stream's own checkpoint
-keeps it from reading a file twice.
+published together per batch. The stream's own checkpoint keeps it from
+reading a file twice; should a stopped micro-batch run again, merging the same
+rows once more changes nothing. Files of one batch may arrive over several
+micro-batches.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import applicants, staging
+from starloom.sources.landing import load_label
 from starloom.sources.schemas import DIM_APPLICANT, RAW_SCHEMAS
 from starloom.sources.store import Warehouse
 
@@ -29,17 +31,13 @@ LATEST_TABLE = "applicant_latest"
 def merge_batch(
     wh: Warehouse,
     rows: DataFrame,
-    batch_date: dt.date,
     load_time: dt.datetime,
     before_publish: Callable[[str], None] | None = None,
-) -> bool:
-    """Merge one landed batch of applicant rows into the stored dimension; skip it if already merged.
+) -> None:
+    """Merge landed applicant rows into the stored dimension; rows merged before change nothing.
 
     ``before_publish`` is called after each table is written, before anything is published.
     """
-    label = batch_date.isoformat()
-    if label in wh.published_labels():
-        return False
     spark = rows.sparkSession
     prior_dim = wh.read("dim_applicant")
     if prior_dim is None:
@@ -51,9 +49,11 @@ def merge_batch(
     touched = latest.join(staged.select(applicants.KEY).distinct(), [applicants.KEY], "left_semi")
     dim = applicants.merge_applicants(prior_dim, touched, load_time)
     wh.publish(
-        {LATEST_TABLE: latest, "dim_applicant": dim}, label=label, load_time=load_time, before_publish=before_publish
+        {LATEST_TABLE: latest, "dim_applicant": dim},
+        label=load_label(load_time),
+        load_time=load_time,
+        before_publish=before_publish,
     )
-    return True
 
 
 def merge_micro_batch(wh: Warehouse, batch: DataFrame) -> None:
@@ -66,7 +66,7 @@ def merge_micro_batch(wh: Warehouse, batch: DataFrame) -> None:
     )
     for row in days:
         day_rows = batch.where(F.to_date("load_ts") == F.lit(row["d"]))
-        merge_batch(wh, day_rows, row["d"], row["t"])
+        merge_batch(wh, day_rows, row["t"])
 
 
 def _handler(wh: Warehouse):

@@ -32,6 +32,7 @@ REFUSED_ON_ODD = {
     "best_atar_per_applicant": QUALIFICATION_CONFLICT,
     "accepted_offers": ALL_DIMENSIONS,
     "offers_per_course": FACT_INPUTS,
+    "course_entry_scores": ALL_DIMENSIONS,
     "check_business_key": FACT_INPUTS,
     "check_applicant_fk": FACT_INPUTS,
     "check_course_fk": FACT_INPUTS,

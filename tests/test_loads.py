@@ -10,15 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import as_multiset
+from starloom.functions.casts import try_iso_date
 from starloom.plans import jobs, loads
-from starloom.plans.applicants import LATEST_ORDER
+from starloom.plans.applicants import LATEST_ORDER, applicants_as_of
 from starloom.plans.build import WarehouseBuild
 from starloom.session import materialize, scratch_path
 from starloom.sources.export import as_export_text, export_csv, read_export
-from starloom.sources.landing import land_extract_files, read_landing_table
+from starloom.sources.landing import append_raw, land_extract_files, read_landing_table
 from starloom.sources.schemas import DIM_APPLICANT
 from starloom.sources.store import Warehouse
 from starloom.sources.tables import batch_calendar, rows_on, rows_through, scan_table
+from starloom.streaming.applicants import merge_batch
 
 TRACKED = ["first_name", "last_name", "date_of_birth", "email", "phone", "state", "postcode"]
 ATTRS = ["applicant_id", *TRACKED, "created_date"]
@@ -178,7 +180,7 @@ def test_landing_keeps_empty_padding_and_quotes(spark):
     with open(f"{folder}/extract one.csv", "w", encoding="utf-8", newline="") as fh:
         fh.write(text)
     root = scratch_path(spark, "landing")
-    land_extract_files(spark, [f"{folder}/extract one.csv"], ["a", "b", "c"], "2025-01-10 02:00:00", root, "t", "b1")
+    land_extract_files(spark, [f"{folder}/extract one.csv"], ["a", "b", "c"], "2025-01-10 02:00:00", root, "t", multi_line=True)
     got = sorted((tuple(r) for r in read_landing_table(spark, root, "t", ["a", "b", "c"]).collect()), key=lambda r: r[0])
     t = dt.datetime(2025, 1, 10, 2)
     assert got == [
@@ -194,7 +196,7 @@ def test_landing_rejects_wrong_field_count(spark):
     with open(f"{folder}/short.csv", "w", encoding="utf-8") as fh:
         fh.write('a,b,c\n"1","2"\n')
     with pytest.raises(Exception):
-        land_extract_files(spark, [f"{folder}/short.csv"], ["a", "b", "c"], "2025-01-10", scratch_path(spark, "l"), "t", "b")
+        land_extract_files(spark, [f"{folder}/short.csv"], ["a", "b", "c"], "2025-01-10", scratch_path(spark, "l"), "t")
 
 
 def test_interrupted_publication_leaves_previous_version(spark):
@@ -261,3 +263,72 @@ def test_merging_the_same_history_again_changes_nothing(spark, data_root, folder
     current = once.where("is_current AND applicant_id IS NOT NULL").groupBy("applicant_id").count()
     changed = applicants.applicant_changes(latest, history).select("applicant_id")
     assert current.join(changed, "applicant_id").where("count > 1").count() == 0
+
+
+def test_two_extracts_of_one_day_both_stay(spark):
+    root = scratch_path(spark, "landing-twice")
+    for hour, value in ((2, "first"), (14, "second"), (14, "second again")):
+        append_raw(spark.createDataFrame([(value,)], "a string"), root, "t", dt.datetime(2025, 1, 10, hour))
+    assert sorted(r["a"] for r in spark.read.parquet(f"{root}/t/*/").collect()) == ["first", "second again"]
+
+
+def test_batch_split_over_two_merges_loses_nothing(spark, small_dir):
+    raw = scan_table(spark, small_dir, "raw_applicants").where("load_ts < '2025-01-11'")
+    halves = [raw.where(F.pmod(F.xxhash64("applicant_id"), F.lit(2)) == k) for k in (0, 1)]
+    wh = Warehouse(spark, scratch_path(spark, "split-batch"))
+    for rows in (halves[0], halves[1], halves[0]):
+        merge_batch(wh, rows, dt.datetime(2025, 1, 10, 2))
+    expected = raw.where("applicant_id IS NOT NULL").select(F.trim("applicant_id").cast("long")).distinct().count()
+    assert wh.read("dim_applicant").count() == expected
+
+
+def test_unfinished_manifest_blocks_no_later_load(spark):
+    wh = Warehouse(spark, scratch_path(spark, "half-manifest"))
+    wh.publish({"a": spark.createDataFrame([(1,)], "x int")})
+    spark.createDataFrame([], "x int").write.json(f"{wh.root}/_manifests/0000000001")
+    wh.publish({"a": spark.createDataFrame([(2,)], "x int")})
+    assert [r["x"] for r in wh.read("a").collect()] == [2]
+
+
+def test_exported_times_do_not_follow_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2025-03-09 02:30:00.12' AS t, TIMESTAMP_NTZ '2025-03-09 02:30:00' AS u")
+        assert tuple(as_export_text(df).first()) == ("2025-03-09 02:30:00.12", "2025-03-09 02:30:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_date_followed_by_a_line_break_is_no_date(spark):
+    df = spark.createDataFrame([("2025-03-05\n",), ("2025-03-05",)], "d string")
+    assert [r[0] for r in df.select(try_iso_date("d")).collect()] == [None, dt.date(2025, 3, 5)]
+
+
+def test_version_valid_on_a_day(spark):
+    day = dt.date
+    rows = [
+        (1, 7, day(2024, 1, 1), day(2025, 1, 1)),  # ends on the day, so the next version counts
+        (2, 7, day(2025, 1, 1), None),
+        (3, 8, day(2025, 1, 1), day(2025, 1, 1)),  # valid on no day
+        (4, 9, day(2025, 1, 2), None),  # starts later
+        (5, 5, day(2024, 5, 1), None),
+        (6, 5, day(2024, 5, 1), None),
+        (7, None, day(2024, 5, 1), None),
+    ]
+    dim = spark.createDataFrame(rows, "applicant_sk long, applicant_id long, valid_from date, valid_to date")
+    assert sorted(r["applicant_sk"] for r in applicants_as_of(dim, day(2025, 1, 1)).collect()) == [2, 6]
+
+
+def test_offers_count_under_the_state_of_their_day(spark, small_dir):
+    fact = jobs.fact_preference(spark, small_dir).where("offer_status = 'Offered' AND offer_date IS NOT NULL").toPandas()
+    history = jobs.replay_batches(spark, small_dir).toPandas()
+    versions = {k: rows.to_dict("records") for k, rows in history.groupby("applicant_id")}
+    expected = {}
+    for offer in fact.to_dict("records"):
+        own = versions[offer["applicant_id"]]
+        then = [v["state"] for v in own if v["valid_from"] <= offer["offer_date"] and not (v["valid_to"] and v["valid_to"] <= offer["offer_date"])]
+        key = (offer["application_year"], then[0] if then else None, next(v["state"] for v in own if v["is_current"]))
+        offers, accepted = expected.get(key, (0, 0))
+        expected[key] = (offers + 1, accepted + (offer["response"] == "Accepted"))
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in jobs.offers_by_state_at_offer(spark, small_dir).collect()} == expected

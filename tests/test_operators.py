@@ -140,15 +140,8 @@ def test_constraints(spark):
     enforce_constraints(df.where(F.col("sk").isNull()).limit(0), rules, "t")
 
 
-def test_projection_helpers_and_business_key_dedup(spark):
-    from starloom.operators import dedup_business_key, drop_null_keys, filter_rows, stage_columns
+def test_business_key_dedup_compares_ids_as_text(spark):
+    from starloom.operators import dedup_business_key
 
-    df = spark.createDataFrame(
-        [(" 1 ", "P9", "x"), ("1", "P10", "y"), (None, "P1", "z"), ("", "P2", "w")], "a string, id string, v string"
-    )
-    staged = stage_columns(drop_null_keys(df, ["a"]), {"k": F.trim("a"), "id": "id", "v": F.upper("v"), "c": F.lit(1)})
-    assert staged.columns == ["k", "id", "v", "c"]
-    assert staged.count() == 3
-    best = {r["k"]: r["id"] for r in dedup_business_key(staged, ["k"], "id").collect()}
-    assert best == {"1": "P10", "": "P2"}
-    assert filter_rows(staged, F.col("v") == F.lit("x")).count() == 0
+    df = spark.createDataFrame([("1", "P9"), ("1", "P10"), ("", "P2")], "k string, id string")
+    assert {r["k"]: r["id"] for r in dedup_business_key(df, ["k"], "id").collect()} == {"1": "P10", "": "P2"}
