@@ -13,6 +13,8 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,29 +37,37 @@ class PieceModel:
     in bytes, at a high cost each.
     """
 
-    def __init__(self, serialized: bytes, parts: int = 500_000) -> None:
+    def __init__(self, serialized: bytes, parts: int = 150_000) -> None:
         model = sentencepiece.SentencePieceProcessor(model_proto=serialized)
-        count = model.get_piece_size()
-        ordinary = [i for i in range(count) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
+        size = model.get_piece_size()
+        ordinary = [i for i in range(size) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
         ranked = all(float(model.get_score(i)).is_integer() for i in ordinary)
         self.ids = {
             model.id_to_piece(i): (i, -math.log(2 - model.get_score(i)) if ranked else model.get_score(i)) for i in ordinary
         }
-        # Every beginning of a piece: the piece itself if it is one, else nothing yet.
-        self.openings = {piece[:k]: () for piece in self.ids for k in range(1, len(piece))} | self.ids
-        self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(count) if model.is_byte(i)}
+        self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.unknown = model.unk_id()
+        # Every beginning of a piece: score and ids if it is a piece itself, else nothing yet.
+        self.openings = {piece[:k]: () for piece in self.ids for k in range(1, len(piece))}
+        self.openings |= {c: self._byte_step(c) for c in self.openings if len(c) == 1}
+        self.openings |= {piece: (score, i.to_bytes(4, "little")) for piece, (i, score) in self.ids.items()}
+        # Neighbouring characters within some piece; a text can be cut between any others.
+        self.joined = {piece[k : k + 2] for piece in self.ids for k in range(len(piece) - 1)}
         self.longest = max(map(len, self.ids), default=1)
         self.normalize = model.normalize
         spelled = {i: b for b, i in self.bytes.items()}
         plain = {i: piece.replace(_SPACE, " ").encode() for piece, (i, _) in self.ids.items()}
-        self.surface = [plain.get(i, bytes([spelled[i]]) if i in spelled else b"") for i in range(count)]
+        self.surface = [plain.get(i, bytes([spelled[i]]) if i in spelled else b"") for i in range(size)]
         self.limit, self.known = parts, {}
 
     def _spelled(self, character: str) -> tuple[int, ...]:
         """Byte ids of a character outside the vocabulary."""
         return tuple(self.bytes[b] for b in character.encode()) if self.bytes else (self.unknown,)
 
+    def _byte_step(self, character: str) -> tuple[float, bytes]:
+        ids = self._spelled(character)
+        return -_BYTE_COST * len(ids), np.array(ids, "<i4").tobytes()
+
     def _edges(self, part: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """For every end position, the pieces that end there: (start, score, ids)."""
         edges: list[list] = [[] for _ in range(len(part) + 1)]
@@ -99,31 +109,38 @@ class PieceModel:
         piece that ends there, and is the best one before that.
         """
         size, find = len(part), self.openings.get
-        prefix, runner_up, back = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1), [(0, ())] * (size + 1)
+        prefix, runner_up, back = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1), [(0, b"")] * (size + 1)
         for start in range(size):
             here = prefix[start]
-            if part[start] not in self.ids:
-                ids = self._spelled(part[start])
-                steps = [(start + 1, here - _BYTE_COST * len(ids), ids)]
-            else:
-                steps = []
             for end in range(start + 1, size + 1):
-                found = find(part[start:end])
-                if found is None:
-                    break
-                if found:
-                    steps.append((end, here + found[1], found[:1]))
-            for end, score, ids in steps:
-                if score > prefix[end]:
-                    runner_up[end], prefix[end], back[end] = prefix[end], score, (start, ids)
-                elif score > runner_up[end]:
-                    runner_up[end] = score
-        at, chosen, gap = len(part), [], math.inf
+                piece = find(part[start:end])
+                if piece is None:
+                    if end > start + 1:
+                        break
+                    piece = self._byte_step(part[start])
+                if piece:
+                    score = here + piece[0]
+                    if score > prefix[end]:
+                        runner_up[end], prefix[end], back[end] = prefix[end], score, (start, piece[1])
+                    elif score > runner_up[end]:
+                        runner_up[end] = score
+        at, chosen, gap = size, [], math.inf
         while at:
             gap = min(gap, prefix[at] - runner_up[at])
             at, ids = back[at]
             chosen.append(ids)
-        return prefix[-1], np.array([i for ids in reversed(chosen) for i in ids], "<i4").tobytes(), gap
+        return prefix[-1], b"".join(reversed(chosen)), gap
+
+    def _learn(self, part: str) -> tuple[float, bytes, float]:
+        """``best_segmentation`` of a part, put together from stretches that no piece crosses; all are remembered."""
+        cuts = [0, *(k for k in range(1, len(part)) if part[k - 1 : k + 1] not in self.joined), len(part)]
+        stretches = [part[a:b] for a, b in pairwise(cuts)]
+        for stretch in stretches:
+            if stretch not in self.known:
+                self.known[stretch] = self.best_segmentation(stretch)
+        scores, ids, gaps = zip(*map(self.known.__getitem__, stretches), strict=True)
+        self.known[part] = sum(scores), b"".join(ids), min(gaps)
+        return self.known[part]
 
     def segmentations(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a whole text, best first: (score, ids as bytes).
@@ -138,12 +155,10 @@ class PieceModel:
         found = list(map(self.known.get, parts))
         for k, part in enumerate(parts):
             if found[k] is None:
-                found[k] = self.known[part] = self.known.get(part) or self.best_segmentation(part)
-        total = sum(f[0] for f in found)
-        ids = [f[1] for f in found]
+                found[k] = self.known.get(part) or self._learn(part)
+        total, ids = sum(map(itemgetter(0), found)), list(map(itemgetter(1), found))
         best: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
-        changeable = ((f[2], k) for k, f in enumerate(found) if f[2] < math.inf)
-        for _, k in heapq.nsmallest(n - 1, changeable):
+        for _, k in heapq.nsmallest(n - 1, zip(map(itemgetter(2), found), count())):
             options = self.part_segmentations(parts[k], n)
             combined = [
                 (cost + options[0][0] - score, {**changes, k: form}) for cost, changes in best for score, form in options
@@ -177,6 +192,13 @@ def _lists(parts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
 
 
+def _slices(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """Every batch in slices of ``rows``: results are several times as large as texts, so they leave in small batches."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def encode_pieces(df: DataFrame, model_path: str, text: str = "text", into: str = "segmentations", n: int = 3) -> DataFrame:
     """Add the ``n`` best segmentations of ``text``, best first: an array of (score, ids).
 
@@ -188,7 +210,7 @@ def encode_pieces(df: DataFrame, model_path: str, text: str = "text", into: str
     @F.arrow_udf("array<struct<score:double,ids:array<int>>>")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(serialized.value)
-        for batch in texts:
+        for batch in _slices(texts):
             found = [None if t is None else model.segmentations(t, n) for t in batch.to_pylist()]
             flat = [s for f in found if f for s in f]
             ids = _lists([i for _, i in flat])
@@ -207,7 +229,7 @@ def decode_pieces(df: DataFrame, model_path: str, ids: str = "ids", into: str =
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(serialized.value)
-        for batch in batches:
+        for batch in _slices(batches):
             yield pa.array([None if not x.is_valid else model.decode(x.values.to_numpy()) for x in batch], pa.string())
 
     return df.withColumn(into, decoded(F.col(ids)))
