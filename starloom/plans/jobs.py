@@ -18,6 +18,7 @@ from starloom.operators import current_rows
 from starloom.plans import applicants, courses, loads, quality, staging
 from starloom.plans import mart as mart_plans
 from starloom.plans.build import DEFAULT_LOAD_TIME, LandedData, WarehouseBuild
+from starloom.plans.reconcile import reconcile_landed_rows as count_outcomes
 from starloom.session import materialize, scratch_path
 from starloom.sources.export import export_tables, read_export
 from starloom.sources.schemas import DIM_COURSE
@@ -171,6 +172,11 @@ def validate_casts(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.validate_casts(LandedData(spark, source_dir).raws())
 
 
+def reconcile_landed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed rows per table, batch and outcome: loaded, superseded, orphan or no_key."""
+    return count_outcomes(LandedData(spark, source_dir).raws())
+
+
 # -- preferences and the mart --------------------------------------------------------------
 
 
