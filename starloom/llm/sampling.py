@@ -19,9 +19,12 @@ def labelled_features(
     taken in the order of a hash, so the choice does not depend on how the
     tables are stored. Only the sample's features reach the Spark driver.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    order = F.xxhash64("id"), F.col("id")
     chosen = labels.dropna().groupBy("id").agg(F.max("label").alias("label"))
-    chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_label)
+    # The first rows of a label are among the first of its groups, so the last window gets a bounded number of rows.
+    for groups in (["label", F.pmod(F.xxhash64("id"), F.lit(64))], ["label"]):
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= rows_per_label)
 
     def extracted(batches):
         for batch in batches:
