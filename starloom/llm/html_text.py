@@ -43,8 +43,9 @@ class _Element:
     __slots__ = ("tag", "kept", "within", "digest", "parts")
 
     def __init__(self, tag: str, kept: bool, within: bool, parts: tuple) -> None:
-        self.tag, self.kept, self.within, self.parts = tag, kept, within, parts
+        self.tag, self.kept, self.within = tag, kept, within
         self.digest = xxhash.xxh64(tag) if tag in _CONTAINERS else None
+        self.parts = (*parts, self) if self.digest else parts
 
 
 class PageReader(HTMLParser):
@@ -78,11 +79,10 @@ class PageReader(HTMLParser):
             kept = False
         self.has_content |= kept and tag in CONTENT
         element = _Element(tag, kept, within, above.parts)
-        if element.digest and not within:
-            element.parts = (*above.parts, element)
+        if element.digest:
             self.digests.append(element)
-        for outer in element.parts:
-            outer.digest.update(f"<{tag}>")
+        elif element.parts:
+            element.parts[-1].digest.update(f"<{tag}>")
         self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -93,14 +93,25 @@ class PageReader(HTMLParser):
             self._add(" ")
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag == tag:
-                del self.open[k:]
+                self._leave(k)
                 break
 
     def handle_data(self, data: str) -> None:
-        for outer in self.open[-1].parts:
-            outer.digest.update(data)
+        if parts := self.open[-1].parts:
+            parts[-1].digest.update(data)
         self._add(data)
 
+    def close(self) -> None:
+        super().close()
+        self._leave(1)
+
+    def _leave(self, k: int) -> None:
+        """Close the open elements from the ``k``-th on; a container's hash goes into that of the one around it."""
+        while len(self.open) > k:
+            element = self.open.pop()
+            if element.digest and len(element.parts) > 1:
+                element.parts[-2].digest.update(element.digest.digest())
+
     def _add(self, text: str) -> None:
         top = self.open[-1]
         if top.kept:
@@ -138,7 +149,7 @@ def extract_text(
 ) -> DataFrame:
     """Add the main text of every page as the column ``into`` (empty if there is none).
 
-    A container outside the marked content counts as part of the site's template
+    A container, inside the marked content or not, counts as part of the site's template
     if the same subtree occurs on ``least_pages`` pages of the host with
     different texts; its text is removed. Copies of one page count once, so a
     much-copied article is not taken for a template. NULL pages are empty.

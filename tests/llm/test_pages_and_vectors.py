@@ -34,6 +34,13 @@ def test_repeated_containers_go_but_copied_articles_stay(spark):
     assert found["http://b.example/x"] == "Brought to you by us Copied story"
 
 
+def test_repeated_containers_inside_marked_content_go(spark):
+    box = "<div>Written by <section>the desk</section></div>"
+    rows = [(f"http://a.example/{k}", f"<main><article><div>Story {k}</div>{box}</article></main>") for k in range(20)]
+    found = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r["text"] for r in found} == {f"Story {k}" for k in range(20)}
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.1"])
 def test_nearest_match_brute_force(spark, data_root, name):
     rows = spark.read.parquet(f"{data_root}/{name}/embeddings.parquet").collect()
