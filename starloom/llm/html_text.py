@@ -20,9 +20,9 @@ from starloom.session import materialize
 
 # Elements that never hold the article's own text.
 FURNITURE = frozenset(
-    "head script style noscript template nav aside footer form button select textarea iframe object svg canvas dialog menu".split()
+    "head script style noscript template nav aside footer button select textarea iframe object svg canvas dialog menu".split()
 )
-ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar form".split())
+ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar".split())
 # Words in class or id names of furniture.
 NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer"
@@ -35,15 +35,21 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong"
     " sub sup time tt u var wbr".split()
 )
+_LABELS = frozenset(("label", "legend"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NAME = re.compile(r"[a-z]+")
+# Names such as no-sidebar tell what a part has or lacks, not what it is.
+_STATE = re.compile(r"(?<!\S)(?:no|non|has|have|with|without)[-_]\S+")
 
 
 class _Element:
-    __slots__ = ("tag", "kept", "within", "digest", "parts")
+    """An open element: ``doubtful`` holds those around it, or itself, that are furniture unless they frame the content."""
 
-    def __init__(self, tag: str, kept: bool, within: bool, parts: tuple) -> None:
-        self.tag, self.kept, self.within = tag, kept, within
+    __slots__ = ("tag", "kept", "within", "digest", "parts", "doubtful", "titled", "names")
+
+    def __init__(self, tag: str, kept: bool, within: bool, parts: tuple, doubtful: tuple) -> None:
+        self.tag, self.kept, self.within, self.doubtful = tag, kept, within, doubtful
+        self.titled, self.names = False, ""
         self.digest = xxhash.xxh64(tag) if tag in _CONTAINERS else None
         self.parts = (*parts, self) if self.digest else parts
 
@@ -58,10 +64,10 @@ class PageReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", True, False, ())]
-        self.runs: list[tuple[str, bool, tuple]] = []
+        self.open = [_Element("", True, False, (), ())]
+        self.runs: list[tuple[str, _Element]] = []
         self.digests: list[_Element] = []
-        self.has_content = False
+        self.contents: list[_Element] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in _INLINE:
@@ -70,15 +76,19 @@ class PageReader(HTMLParser):
             return
         above = self.open[-1]
         found = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role")}
-        named = _NAME.findall(f"{found.get('class', '')} {found.get('id', '')}") if found else ()
+        names = f"{found.get('class', '')} {found.get('id', '')}" if found else ""
         within = above.within or tag in CONTENT
         kept = above.kept and tag not in FURNITURE and found.get("role") not in ROLES
-        if tag not in CONTENT and tag != "body" and not NAMES.isdisjoint(named):
-            kept = False
-        if tag == "header" and not within:
+        if tag == "header" and not within or tag in _LABELS and above.doubtful:
             kept = False
-        self.has_content |= kept and tag in CONTENT
-        element = _Element(tag, kept, within, above.parts)
+        element = _Element(tag, kept, within, above.parts, above.doubtful)
+        if tag == "form" or found.get("role") == "form" or tag not in CONTENT and tag != "body" and _is_furniture(names):
+            element.doubtful, element.names = (*above.doubtful, element), names
+        if kept and tag in CONTENT:
+            self.contents.append(element)
+        if tag == "h1":
+            for outer in above.doubtful:
+                outer.titled = True
         if element.digest:
             self.digests.append(element)
         elif element.parts:
@@ -115,7 +125,34 @@ class PageReader(HTMLParser):
     def _add(self, text: str) -> None:
         top = self.open[-1]
         if top.kept:
-            self.runs.append((text, top.within, top.parts))
+            self.runs.append((text, top))
+
+    def frames(self) -> set[_Element]:
+        """Doubtful elements that are no furniture, as the page's content lies in them.
+
+        These are the ones around ``main`` and around the longest marked content, and
+        those of the same names around other content. Teasers and comments marked as
+        articles are shorter than the content and lie in parts of other names. If
+        no text is left outside doubtful elements, forms and titled elements hold the page.
+        """
+        found: set[_Element] = set()
+        if any(c.doubtful for c in self.contents):
+            sizes = dict.fromkeys(self.contents, 0)
+            inner = {c.doubtful: c for c in reversed(self.contents)}
+            for text, element in self.runs:
+                if element.within and element.doubtful in inner:
+                    sizes[inner[element.doubtful]] += len(text.strip())
+            found.update(max(self.contents, key=sizes.__getitem__).doubtful)
+            found.update(e for c in self.contents if c.tag == "main" for e in c.doubtful)
+            alike = {(e.tag, e.names) for e in found}
+            found.update(e for c in self.contents for e in c.doubtful if (e.tag, e.names) in alike)
+        if not any(found.issuperset(e.doubtful) and not text.isspace() and text for text, e in self.runs):
+            found.update(d for _, e in self.runs for d in e.doubtful if d.titled or d.tag == "form")
+        return found
+
+
+def _is_furniture(names: str) -> bool:
+    return not NAMES.isdisjoint(_NAME.findall(names)) and not NAMES.isdisjoint(_NAME.findall(_STATE.sub(" ", names)))
 
 
 def _signed(digest: int) -> int:
@@ -131,9 +168,12 @@ def read_page(html: str) -> tuple[list[str], list[list[int]], list[int]]:
     reader.feed(html)
     reader.close()
     hashes = {id(e): _signed(e.digest.intdigest()) for e in reader.digests}
+    frames = reader.frames()
+    has_content = any(frames.issuperset(c.doubtful) for c in reader.contents)
     texts, around, last = [], [], None
-    for text, within, parts in reader.runs:
-        if reader.has_content and not within:
+    for text, element in reader.runs:
+        parts = element.parts
+        if has_content and not element.within or not frames.issuperset(element.doubtful):
             continue
         if last == parts and texts:
             texts[-1].append(text)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starloom.llm import queries
-from starloom.llm.html_text import extract_text
+from starloom.llm.html_text import extract_text, read_page
 
 # Invented pages for these tests.
 PAGES = {
@@ -24,6 +24,25 @@ def test_furniture_goes_and_text_stays(spark):
     assert {r["html"]: r["text"] for r in extract_text(pages).collect()} == PAGES
 
 
+# Invented pages whose content lies in elements that look like furniture, or next to some.
+FRAMED = {
+    "<div class='no-sidebar'><article>Story</article></div>": "Story",
+    "<div class='no-sidebar'><div>Story</div></div>": "Story",
+    "<div id='sidebar-left'><div class='widget'>Ad</div><article>Story</article><article>More</article></div>": "Story More",
+    "<main><div class='menu-open'><article>Story</article></div></main>": "Story",
+    "<body><form><div class='menu'>Menu</div><main>Story</main></form></body>": "Story",
+    "<body><form><label>Find</label><input><div>Story</div></form></body>": "Story",
+    "<article>A long story</article><ol class='comments'><li><article>Me too</article></ol>": "A long story",
+    "<div class='menu-open'><article>One</article></div><div class='menu-open'><article>Three</article></div>": "One Three",
+    "<div>Story</div><form>Your name</form>": "Story",
+    "<nav>Menu</nav><div class='cookie-notice'>OK?</div>": "",
+}
+
+
+def test_content_stays_whatever_is_around_it():
+    assert {h: " ".join("".join(read_page(h)[0]).split()) for h in FRAMED} == FRAMED
+
+
 def test_repeated_containers_go_but_copied_articles_stay(spark):
     box = "<div>Brought to you by <i>us</i></div>"
     rows = [(f"http://a.example/{k}", f"{box}<div>Story {k}</div>") for k in range(5)]
