@@ -12,7 +12,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import free_name
@@ -184,15 +184,47 @@ def read_page(html: str) -> tuple[list[str], list[list[int]], list[int]]:
     return ["".join(t) for t in texts], around, sorted(set(hashes.values()))
 
 
+def _recurring(pages: DataFrame, least_pages: int, least_share: float, into: str) -> DataFrame:
+    """Per host, the containers found on ``least_pages`` pages and on ``least_share`` of its pages, equal pages counting once.
+
+    The share bounds their number per host.
+    """
+    totals = materialize(pages.groupBy("host").agg(F.countDistinct("page").alias("total")), "page-counts")
+    around = F.flatten("pieces.around").alias("around")
+    part = pages.select("host", "page", around, F.explode("parts").alias("part"))
+    # Only containers around remaining text (``used``) can still change the result.
+    part = part.select("host", "page", "part", F.array_contains("around", F.col("part")).alias("used")).distinct()
+    counts = part.groupBy("host", "part").agg(F.countDistinct("page").alias("n"), F.max("used").alias("used"))
+    often = counts.where((F.col("n") >= least_pages) & F.col("used")).join(totals, "host")
+    often = often.where(F.col("n") >= least_share * F.col("total"))
+    return materialize(often.groupBy("host").agg(F.collect_set("part").alias(into)), "recurring")
+
+
+def _outside(pieces: Column, containers: Column) -> Column:
+    return F.filter(pieces, lambda p: ~F.coalesce(F.arrays_overlap(p["around"], containers), F.lit(False)))
+
+
+def _letters(pieces: Column) -> Column:
+    return F.aggregate(pieces, F.lit(0), lambda n, p: n + p["letters"])
+
+
 def extract_text(
-    pages: DataFrame, url: str = "url", html: str = "html", into: str = "text", least_pages: int = 20
+    pages: DataFrame,
+    url: str = "url",
+    html: str = "html",
+    into: str = "text",
+    least_pages: int = 2,
+    least_share: float = 0.25,
+    own_letters: int = 100,
 ) -> DataFrame:
     """Add the main text of every page as the column ``into`` (empty if there is none).
 
-    A container, inside the marked content or not, counts as part of the site's template
-    if the same subtree occurs on ``least_pages`` pages of the host with
-    different texts; its text is removed. Copies of one page count once, so a
-    much-copied article is not taken for a template. NULL pages are empty.
+    A container, inside the marked content or not, is part of the site's template
+    if the same subtree recurs on ``least_pages`` pages and ``least_share`` of the
+    pages of the host; its text is removed. Only pages with text of their own
+    beside all that recurs bear witness: ``own_letters`` letters, or a tenth of a
+    short page. Copies of a story that differ in a date or a counter have none, so
+    a much-copied story is not taken for a template. NULL pages are empty.
     White space becomes one space, and character references are decoded.
     """
     parsed_name, host_name, removed_name = (free_name(pages, n) for n in ("parsed", "host", "removed"))
@@ -205,24 +237,31 @@ def extract_text(
     host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url}`"), "^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     # Pages are parsed once to count subtrees and again to extract text, which costs less than storing parsed pages.
     parsed = pages.withColumns({parsed_name: parse(F.col(f"`{html}`")), host_name: host})
-    counted = parsed.select(
+    pieces = F.arrays_zip(F.col(f"{parsed_name}.texts").alias("text"), F.col(f"{parsed_name}.around").alias("around"))
+    digests = F.transform(
+        pieces,
+        lambda p: F.struct(
+            F.xxhash64(p["text"]).alias("digest"),
+            F.length(F.translate(p["text"], " \t\r\n0123456789.,:;/-", "")).alias("letters"),
+            p["around"].alias("around"),
+        ),
+    )
+    seen = parsed.select(
         F.col(host_name).alias("host"),
         F.xxhash64(F.array_join(f"{parsed_name}.texts", "")).alias("page"),
+        digests.alias("pieces"),
         F.col(f"{parsed_name}.parts").alias("parts"),
-        F.flatten(f"{parsed_name}.around").alias("around"),
     )
-    # Only containers around remaining text (``used``) can still change the result.
-    part = counted.select("host", "page", "around", F.explode("parts").alias("part"))
-    part = part.select("host", "page", "part", F.array_contains("around", F.col("part")).alias("used")).distinct()
-    templates = part.groupBy("host", "part").agg(F.countDistinct("page").alias("n"), F.max("used").alias("used"))
-    templates = templates.where((F.col("n") >= least_pages) & F.col("used"))
-    removed = materialize(templates.groupBy("host").agg(F.collect_set("part").alias(removed_name)), "templates")
-    rows = parsed.join(removed.withColumnRenamed("host", host_name), host_name, "left")
-    kept = F.filter(
-        F.arrays_zip(F.col(f"{parsed_name}.texts").alias("text"), F.col(f"{parsed_name}.around").alias("around")),
-        lambda r: ~F.coalesce(F.arrays_overlap(r["around"], F.col(removed_name)), F.lit(False)),
+    seen = materialize(seen, "page-parts")
+    told = seen.join(_recurring(seen, least_pages, least_share, "recurring"), "host")
+    told = told.withColumn("own", _outside(F.col("pieces"), F.col("recurring")))
+    told = told.where(_letters(F.col("own")) >= F.least(F.lit(own_letters), F.greatest(F.lit(1), _letters(F.col("pieces")) / 10)))
+    told = told.select(
+        "host", F.xxhash64("own.digest").alias("page"), "pieces", F.array_intersect("parts", "recurring").alias("parts")
     )
-    joined = F.array_join(F.transform(kept, lambda r: r["text"]), " ")
+    removed = _recurring(told, least_pages, least_share, removed_name)
+    rows = parsed.join(removed.withColumnRenamed("host", host_name), host_name, "left")
+    joined = F.array_join(F.transform(_outside(pieces, F.col(removed_name)), lambda r: r["text"]), " ")
     spaces = "[\\s\\u0085\\p{Z}]+"
     text = F.trim(F.regexp_replace(joined, spaces, " "))
     return rows.withColumn(into, text).select(*(f"`{c}`" for c in dict.fromkeys([*pages.columns, into])))

@@ -60,6 +60,19 @@ def test_repeated_containers_inside_marked_content_go(spark):
     assert {r["text"] for r in found} == {f"Story {k}" for k in range(20)}
 
 
+def test_templates_of_small_hosts_go_and_stories_copied_with_a_new_date_stay(spark):
+    box = "<div>Brought to you by us</div>"
+    story = "<div>It rained all week. <section>Then the river rose over the old bridge and the lower town.</section></div>"
+    rows = [(f"http://small.example/{k}", f"{box}<div>Story {k}</div>") for k in range(2)]
+    rows += [(f"http://copies.example/{k}", f"{box}{story}<p>{k} May</p>") for k in range(20)]
+    rows += [(f"http://copies.example/other/{k}", f"{box}<div>Story {k}</div>") for k in range(20)]
+    found = {r["url"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found["http://small.example/1"] == "Story 1"
+    assert found["http://copies.example/other/3"] == "Story 3"
+    copied = "It rained all week. Then the river rose over the old bridge and the lower town."
+    assert found["http://copies.example/7"] == f"{copied} 7 May"
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.1"])
 def test_nearest_match_brute_force(spark, data_root, name):
     rows = spark.read.parquet(f"{data_root}/{name}/embeddings.parquet").collect()
