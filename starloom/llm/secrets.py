@@ -60,11 +60,15 @@ ENTROPY_CLASSES = (
     ),
 )
 
+# A word or CamelCase name with numbers at its ends only; random strings mix cases and digits throughout.
+_WORD = "[0-9]{0,8}(?:[A-Z]?[a-z]+|[A-Z]+)?(?:[A-Z][a-z]{2,})*[0-9]{0,8}"
+_SEGMENT = f"{_WORD}(?:[-_+]{_WORD})*"
+
 # Random-looking strings that are public by nature: UUIDs, integrity digests, paths and sample keys.
 ALLOWED = (
     "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     "^sha(1|256|384|512)-",
-    "/[^/]+/[^/]+/",
+    f"^{_SEGMENT}(?:/{_SEGMENT}){{3,}}$",
     "(?i)example|abcdefgh|01234567",
 )
 
