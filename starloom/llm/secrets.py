@@ -58,6 +58,19 @@ ENTROPY_CLASSES = (
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
         3.7,
     ),
+    # One case with digits, beyond hexadecimal. A digit before a letter tells them from words with a number behind.
+    EntropyClass(
+        "(?<![A-Za-z0-9])(?=[0-9a-f]*[g-z])(?=[a-z0-9]*[0-9][a-z])[a-z0-9]{20,}(?![A-Za-z0-9])",
+        "abcdefghijklmnopqrstuvwxyz0123456789",
+        3.5,
+    ),
+    # Base32 seeds have 16 characters or more.
+    EntropyClass(
+        "(?<![A-Za-z0-9])(?=[0-9A-F]*[G-Z])(?=[A-Z0-9]*[0-9][A-Z])[A-Z0-9]{16,}(?![A-Za-z0-9])",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+        3.3,
+        window=16,
+    ),
 )
 
 # A word or CamelCase name with numbers at its ends only; random strings mix cases and digits throughout.
@@ -171,7 +184,8 @@ def secret_spans(
     """All spans of secrets in ``text``: an array of (start, end, kind) by start, then kind as listed.
 
     Matches of known patterns always count; the allow list only silences the
-    entropy detector, whose finds are dropped where a known pattern overlaps.
+    entropy detector, whose finds are dropped where a known pattern overlaps or
+    a longer find holds them.
     NULL and empty texts have none.
     """
     text = F.coalesce(text, F.lit(""))
@@ -180,15 +194,21 @@ def secret_spans(
     known = F.concat(*(_pattern_spans(text, p) for p in patterns))
     random = F.concat(*(_entropy_spans(text, c, allowed) for c in classes))
 
-    def merged(ks: Column) -> Column:
-        apart = F.filter(random, lambda r: ~F.exists(ks, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
+    def held(r: Column, s: Column) -> Column:
+        return (s["start"] <= r["start"]) & (r["end"] <= s["end"]) & (r["end"] - r["start"] < s["end"] - s["start"])
+
+    def merged(ks: Column, rs: Column) -> Column:
+        apart = F.filter(
+            rs,
+            lambda r: ~F.exists(ks, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])) & ~F.exists(rs, lambda s: held(r, s)),
+        )
         keyed = F.transform(F.concat(ks, apart), lambda s: F.struct(s["start"], rank[s["kind"]], s["end"], s["kind"]))
         return F.transform(
             F.sort_array(keyed),
             lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")),
         )
 
-    return let(known, merged)
+    return let(known, lambda ks: let(random, lambda rs: merged(ks, rs)))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
