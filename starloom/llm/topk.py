@@ -71,7 +71,7 @@ def build_tree(points: np.ndarray, ids: np.ndarray, page: int = PAGE) -> tuple[N
 
 
 def search_tree(root: Node, centre: np.ndarray, query: np.ndarray, k: int, skip=None) -> list[tuple[int, object]]:
-    """The ``k`` highest (inner product, id) pairs, ties to smaller ids; the entry with id ``skip`` is left out.
+    """The ``k`` highest (inner product, id) pairs, ties to smaller ids; entries with id ``skip`` are left out.
 
     |q|^2 + |x|^2 - 2 q.x is the squared distance, so a lower bound of the
     distance is an upper bound of the inner product. Distances to children are
@@ -91,14 +91,13 @@ def search_tree(root: Node, centre: np.ndarray, query: np.ndarray, k: int, skip=
             break
         if node.children is None:
             scores = node.points @ query
-            able = np.flatnonzero(scores >= limit)
-            for i in able[np.lexsort((node.ids[able], -scores[able]))][: k + 1]:
-                if node.ids[i] != skip:
-                    item = (int(scores[i]), -int(node.ids[i]))
-                    if len(best) < k:
-                        heapq.heappush(best, item)
-                    elif item > best[0]:
-                        heapq.heapreplace(best, item)
+            able = np.flatnonzero((scores >= limit) & (node.ids != skip) if skip is not None else scores >= limit)
+            for i in able[np.lexsort((node.ids[able], -scores[able]))][:k]:
+                item = (int(scores[i]), -int(node.ids[i]))
+                if len(best) < k:
+                    heapq.heappush(best, item)
+                elif item > best[0]:
+                    heapq.heapreplace(best, item)
             continue
         able = np.flatnonzero(bound(np.abs(distance - node.to_centre) - node.radii, node.longest) >= limit)
         exact = _distances(node.points[able], query)

@@ -7,6 +7,7 @@ import pytest
 
 from starloom.llm import queries
 from starloom.llm.html_text import extract_text, read_page
+from starloom.llm.topk import build_tree, search_tree
 
 # Invented pages for these tests.
 PAGES = {
@@ -73,6 +74,11 @@ def test_templates_of_small_hosts_go_and_stories_copied_with_a_new_date_stay(spa
     assert found["http://copies.example/7"] == f"{copied} 7 May"
 
 
+def test_copies_of_the_query_take_no_places():
+    ids, points = np.array([1, 1, 1, 1, 2, 3]), np.array([[9.0], [9.0], [9.0], [9.0], [5.0], [4.0]])
+    assert search_tree(*build_tree(points, ids), np.array([1.0]), 2, skip=1) == [(5, 2), (4, 3)]
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.1"])
 def test_nearest_match_brute_force(spark, data_root, name):
     rows = spark.read.parquet(f"{data_root}/{name}/embeddings.parquet").collect()
