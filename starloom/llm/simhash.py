@@ -132,6 +132,23 @@ def linked_fingerprints(prints: DataFrame, radius: int = 3, bucket_rows: int = B
     return edges
 
 
+def _groups(df: DataFrame, id_column: str, text: str, words: int, radius: int) -> DataFrame:
+    """One row per row of ``df``: id, fingerprint, component (its smallest fingerprint) and component_id."""
+    rows = df.select(F.col(f"`{id_column}`").alias("id"), fingerprint(F.col(f"`{text}`"), words).alias("fingerprint"))
+    rows = materialize(rows, "fingerprints")
+    prints = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct")
+    linked = connected_components(linked_fingerprints(prints, radius)).withColumnRenamed("node", "fingerprint")
+    joined = linked.join(prints, "fingerprint")
+    smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = linked.join(smallest, "component").select("fingerprint", "component", "component_id")
+    ids = prints.join(named, "fingerprint", "left").select(
+        "fingerprint",
+        F.coalesce("component", "fingerprint").alias("component"),
+        F.when(F.col("component").isNotNull(), F.col("component_id")).otherwise(F.col("first")).alias("component_id"),
+    )
+    return rows.join(materialize(ids, "components"), "fingerprint")
+
+
 def near_duplicate_groups(
     df: DataFrame, id_column: str = "doc_id", text: str = "text", words: int = 3, radius: int = 3
 ) -> DataFrame:
@@ -142,19 +159,8 @@ def near_duplicate_groups(
     (NULL if no member has an id). NULL and empty texts share fingerprint zero
     and link like any other. Copies meet once, as one fingerprint.
     """
-    rows = df.select(F.col(f"`{id_column}`").alias("id"), fingerprint(F.col(f"`{text}`"), words).alias("fingerprint"))
-    rows = materialize(rows, "fingerprints")
-    prints = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct")
-    linked = connected_components(linked_fingerprints(prints, radius)).withColumnRenamed("node", "fingerprint")
-    joined = linked.join(prints, "fingerprint")
-    smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = linked.join(smallest, "component").select("fingerprint", "component_id", F.lit(True).alias("linked"))
-    ids = prints.join(named, "fingerprint", "left").select(
-        "fingerprint", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("first")).alias("component_id")
-    )
-    return rows.join(materialize(ids, "components"), "fingerprint").select(
-        F.col("id").alias(id_column), "fingerprint", "component_id"
-    )
+    groups = _groups(df, id_column, text, words, radius)
+    return groups.select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -167,9 +173,9 @@ def drop_near_duplicates(
     before rows are exchanged, so a group of copies of any size stays small.
     """
     name, rank = free_name(df, "fingerprint"), free_name(df, "rank")
-    groups = near_duplicate_groups(df, id_column, text, words, radius)
-    first = groups.groupBy("component_id").agg(
-        F.min_by("fingerprint", F.struct(F.col(id_column).isNull(), F.col(id_column), "fingerprint")).alias(name)
+    # Ids may be missing or repeated, so groups are told apart by fingerprints.
+    first = _groups(df, id_column, text, words, radius).groupBy("component").agg(
+        F.min_by("fingerprint", F.struct(F.col("id").isNull(), "id", "fingerprint")).alias(name)
     )
     best = Window.partitionBy(name).orderBy(F.col(f"`{id_column}`").asc_nulls_last(), F.col(f"`{text}`"))
     kept = df.withColumn(name, fingerprint(F.col(f"`{text}`"), words)).withColumn(rank, F.row_number().over(best))

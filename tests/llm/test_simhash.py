@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -49,14 +50,23 @@ def test_some_mask_drops_any_few_positions(radius):
 def test_groups_match_all_pairs(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     rows = [(r["doc_id"], np.uint64(simhash(r["text"])).view(np.int64).item()) for r in docs.collect()]
-    expected = set()
+    expected, survivors = set(), []
     for group in groups({f for _, f in rows}, all_pairs(sorted({f for _, f in rows}))):
         members = [i for i, f in rows if f in group]
-        expected |= {(i, min((m for m in members if m is not None), default=None)) for i in members}
+        survivors.append(min((m for m in members if m is not None), default=None))
+        expected |= {(i, survivors[-1]) for i in members}
     assert {(r["doc_id"], r["component_id"]) for r in near_duplicate_groups(docs).collect()} == expected
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == sorted({c for _, c in expected})
+    assert Counter(r["doc_id"] for r in kept.select("doc_id").collect()) == Counter(survivors)
+
+
+def test_different_texts_without_or_with_equal_ids_all_stay(spark):
+    texts = ["the river rose over the old bridge", "a recipe for bread with rye and honey", "seven ships left the harbour"]
+    df = spark.createDataFrame([(i, t) for i in (None, 1) for t in texts[: 3 if i is None else 2]], "doc_id long, text string")
+    assert sorted(r["text"] for r in drop_near_duplicates(df).collect()) == sorted(texts)
+    repeated = df.where("doc_id = 1")
+    assert drop_near_duplicates(repeated).count() == 2
 
 
 def test_crowded_buckets_lose_no_link(spark):
