@@ -21,11 +21,11 @@ from starloom.llm.simhash import drop_near_duplicates
 from starloom.session import materialize
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, least_score: float = 0.2) -> DataFrame:
-    """Drop texts in no recognisable language; missing ``lang`` values are filled with the prediction."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop texts in none of the languages that ``lang`` names; missing ``lang`` values are filled with the prediction."""
     name = free_name(docs, "language")
-    named = identify_language(docs, learn_languages(docs), into=name)
-    known = named.where((F.col(f"{name}.lang_pred") != UNKNOWN) & (F.col(f"{name}.score") >= least_score))
+    named = identify_language(docs, learn_languages(docs), into=name, only_learned=True)
+    known = named.where(F.col(f"{name}.lang_pred") != UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", f"{name}.lang_pred")).select(*docs.columns)
 
 

@@ -55,11 +55,17 @@ class Landmarks:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Landmarks, and ridge weights from similarities to languages (the last row is the bias)."""
+    """Landmarks, and ridge weights from similarities to languages (the last row is the bias).
+
+    ``usual`` marks the slots of the longest n-grams usual in some language, and
+    ``least_usual`` is the share of them that texts in these languages have at least.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
     languages: tuple[str, ...]
+    usual: np.ndarray
+    least_usual: float
 
 
 def _by_length(slots: np.ndarray) -> list[np.ndarray]:
@@ -88,13 +94,40 @@ def similarities(texts: list[np.ndarray], landmarks: Landmarks, rows: int = 4096
     return out / len(LENGTHS)
 
 
+def _longest(slots: np.ndarray) -> np.ndarray:
+    return _by_length(slots)[-1] - (len(LENGTHS) - 1) * SLOTS
+
+
+def usual_ngrams(by_language: dict[str, list[np.ndarray]]) -> tuple[np.ndarray, float]:
+    """The longest n-grams in a fiftieth of some language's texts, and the least share of them in a text.
+
+    Languages count together, as a text may mix them. Every fourth text is held
+    out to set the least share: four fifths of what all but a hundredth of a
+    language's texts reach. It is 0 if there are too few texts to hold one out.
+    """
+    usual = np.zeros(SLOTS, dtype=bool)
+    for texts in by_language.values():
+        learned, counts = [s for k, s in enumerate(texts) if k % 4 != 3], np.zeros(SLOTS, dtype=np.int64)
+        for slots in learned:
+            counts[_longest(slots)] += 1
+        usual |= counts >= max(1, len(learned) / 50)
+    shares = [[usual[_longest(s)].mean() for s in texts[3::4] if len(_longest(s))] for texts in by_language.values()]
+    return usual, 0.8 * min((float(np.quantile(s, 0.01)) for s in shares if s), default=0.0)
+
+
+def is_usual(slots: np.ndarray, usual: np.ndarray, least: float) -> bool:
+    """Whether a text has enough usual n-grams; a short text may fall short by three standard deviations."""
+    longest = _longest(slots)
+    return not len(longest) or usual[longest].mean() >= least - 3 * np.sqrt(least * (1 - least) / len(longest))
+
+
 def fit_language_model(
     examples: list[tuple[str, np.ndarray]], landmarks_per_language: int = 16, ridge: float = 1e-2
 ) -> LanguageModel:
     """Fit landmarks and one-versus-rest kernel ridge weights on (language, slots) examples."""
     languages = tuple(sorted({language for language, _ in examples}))
     if not languages:
-        return LanguageModel(make_landmarks([]), np.zeros((1, 0)), ())
+        return LanguageModel(make_landmarks([]), np.zeros((1, 0)), (), np.zeros(SLOTS, dtype=bool), 0.0)
     by_language = {language: [s for x, s in examples if x == language] for language in languages}
     # Long texts first: they hold the most n-grams of their language.
     chosen = [s for xs in by_language.values() for s in sorted(xs, key=len, reverse=True)[:landmarks_per_language]]
@@ -106,7 +139,8 @@ def fit_language_model(
     mapped = np.hstack([mapped, np.ones((len(mapped), 1))])
     targets = np.array([[1.0 if x == language else -1.0 for language in languages] for x, _ in examples])
     solved = np.linalg.solve(mapped.T @ mapped + ridge * len(mapped) * 1e-2 * np.eye(mapped.shape[1]), mapped.T @ targets)
-    return LanguageModel(landmarks, np.vstack([project @ solved[:-1], solved[-1:]]), languages)
+    weights = np.vstack([project @ solved[:-1], solved[-1:]])
+    return LanguageModel(landmarks, weights, languages, *usual_ngrams(by_language))
 
 
 def learn_languages(
@@ -123,12 +157,14 @@ def learn_languages(
     return fit_language_model([(x, s) for x, s, _ in labelled_features(texts, labels, rows_per_language, features)])
 
 
-def language_of(text: Column, model: LanguageModel, batch: int = 256) -> Column:
+def language_of(text: Column, model: LanguageModel, batch: int = 256, only_learned: bool = False) -> Column:
     """A struct of ``lang_pred`` and ``score`` (0 to 1) for a text column.
 
     The language is ``und`` with score 0 where the text is NULL or has no letter
     (and everywhere if the model saw no language). Ties go to the language that
-    sorts first.
+    sorts first. The score compares the learned languages with each other, so a text
+    in none of them has one too; with ``only_learned`` such texts are ``und``, known
+    by how few of their n-grams are usual in any learned language.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
@@ -139,15 +175,21 @@ def language_of(text: Column, model: LanguageModel, batch: int = 256) -> Column:
         known = np.flatnonzero([bool(m.languages) and t is not None and _NOT_LETTERS.sub("", t) != "" for t in texts])
         for at in range(0, len(known), batch):
             rows = known[at : at + batch]
-            values = similarities([ngram_slots(texts.iloc[r]) for r in rows], m.landmarks) @ m.weights[:-1] + m.weights[-1]
+            slots = [ngram_slots(texts.iloc[r]) for r in rows]
+            values = similarities(slots, m.landmarks) @ m.weights[:-1] + m.weights[-1]
             best = values.argmax(axis=1)
             names[rows] = np.array(m.languages, dtype=object)[best]
             scores[rows] = np.clip((values[np.arange(len(rows)), best] + 1) / 2, 0, 1)
+            if only_learned:
+                foreign = [not is_usual(s, m.usual, m.least_usual) for s in slots]
+                names[rows[foreign]], scores[rows[foreign]] = UNKNOWN, 0
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
     return predicted(text)
 
 
-def identify_language(df: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
+def identify_language(
+    df: DataFrame, model: LanguageModel, text: str = "text", into: str = "language", only_learned: bool = False
+) -> DataFrame:
     """Add the struct ``into`` with the predicted language of ``text`` and its score."""
-    return df.withColumn(into, language_of(F.col(f"`{text}`"), model))
+    return df.withColumn(into, language_of(F.col(f"`{text}`"), model, only_learned=only_learned))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import queries
 from starloom.llm.language import fit_language_model, identify_language
 from starloom.llm.quality_model import fit_quality_model, quality_score
@@ -22,6 +23,17 @@ def test_language_of_held_out_texts(spark, folder):
     assert right > 0.97 and 0 <= low <= high <= 1
 
 
+def test_texts_in_unlearned_languages_are_dropped_and_clean_ones_stay(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("lang is not null")
+    # Invented lines in languages and scripts that the documents do not have.
+    foreign = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności", "Все люди рождаются свободными и равными"]
+    made = spark.createDataFrame([(-1 - k, t, None, "made", len(t)) for k, t in enumerate(foreign)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(made), folder)
+    assert kept.where("doc_id < 0").count() == 0
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").join(docs, "doc_id")
+    assert good.join(kept, "doc_id", "left_anti").count() == 0
+
+
 def test_quality_of_held_out_texts(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     tested = queries.document_quality(spark, folder).where("held_out").join(labels, "doc_id")
