@@ -45,9 +45,11 @@ def secrets_per_document(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     known = F.filter("secrets", lambda s: s["kind"].isin(*(p.kind for p in PATTERNS)))
-    counts = (
-        F.size(F.filter("secrets", lambda s, kind=p.kind: s["kind"] == kind)).cast("long").alias(f"n_{p.kind}") for p in PATTERNS
-    )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(p.kind) for p in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
