@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables: one function of (session, folder) per result.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as
-Parquet. Each function adapts an operator's output to a compact digest.
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and
+``benchmark`` as Parquet. Each function adapts an operator's output to a compact digest.
 """
 
 from __future__ import annotations
@@ -11,13 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.collocations import collocations, phrase_counts
 from starloom.llm.html_text import extract_text
 from starloom.llm.language import identify_language, learn_languages
 from starloom.llm.packing import pack_documents
 from starloom.llm.pieces import decode_pieces, encode_pieces
 from starloom.llm.quality_model import learn_quality, quality_score
 from starloom.llm.quality_rules import judge_quality
+from starloom.llm.ranked import rank_documents
 from starloom.llm.secrets import PATTERNS, find_secrets
+from starloom.llm.sharding import write_shards
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.llm.topk import nearest_by_product
 from starloom.llm.warc import read_archives, write_archives
@@ -150,3 +153,28 @@ def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return decoded.select(
         "doc_id", F.size("ids").alias("n_pieces"), digests.alias("segmentations"), F.col("decoded").eqNullSafe(F.col("text")).alias("exact")
     )
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best collocations of every language, among phrases of 2 to 4 words found 30 times or more."""
+    return collocations(phrase_counts(_table(spark, folder, "documents")))
+
+
+def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in eight randomly ordered shards of equal row counts, as written and read back."""
+    rows = _table(spark, folder, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    return write_shards(rows, scratch_path(spark, "shards")).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by shared terms."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
