@@ -11,7 +11,7 @@ lost. A second pass counts what survived exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ LONGEST = 4
 UNKNOWN = "und"
 FILTER_BITS = 27
 # Texts are counted in slices of about this many bytes before anything is exchanged.
-_SLICE_BYTES = 6_000_000
+_SLICE_BYTES = 3_000_000
 # No UTF-8 text has this byte, so it can stand between pieces.
 _BREAK = b"\xff"
 # Marks that end a piece become line ends, and a tab becomes a space.
@@ -69,7 +69,8 @@ class Slice:
         return places, self.hashes[self.ids[places]]
 
 
-def _slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES) -> Iterator[Slice]:
+def _slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES) -> Iterator[list[tuple[str, bytes]]]:
+    """Rows of (language, text) that are counted together."""
     rows, size = [], 0
     for batch in batches:
         for row in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
@@ -77,10 +78,10 @@ def _slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES)
             rows.append((row[0], text))
             size += len(text) + 64
             if size >= slice_bytes:
-                yield Slice(rows)
+                yield rows
                 rows, size = [], 0
     if rows:
-        yield Slice(rows)
+        yield rows
 
 
 def _partition_keys(keys: np.ndarray, partitions: int) -> np.ndarray:
@@ -146,26 +147,27 @@ def _unpacked(data: bytes) -> np.ndarray:
 def _surviving_phrases(texts: DataFrame, least: int, partitions: int, bits: int) -> np.ndarray:
     """First pass: a filter of 2 ** ``bits`` bits that every phrase found ``least`` times passes."""
 
+    columns = {"part": pa.int32(), "mass": pa.int64(), "steps": pa.binary(), "counts": pa.binary()}
+
+    # A function of its own per slice lets go of one slice before the next is read.
+    def slice_counts(rows: list[tuple[str, bytes]]) -> pa.RecordBatch:
+        part = Slice(rows)
+        places, keys = part.single()
+        found = [_partition_keys(keys, partitions)]
+        for n in range(2, LONGEST + 1):
+            _, places, keys = part.longer(places, keys, n)
+            found.append(_partition_keys(keys, partitions))
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        ends = np.searchsorted(keys, np.arange(partitions + 1, dtype=np.uint64) << np.uint64(32))
+        low, parts = keys.astype(np.uint32), []
+        for number, (at, end) in enumerate(pairwise(ends)):
+            if end > at:
+                steps = np.diff(low[at:end], prepend=np.uint32(0))
+                parts.append((number, int(counts[at:end].sum()), _packed(steps), _packed(counts[at:end])))
+        return pa.RecordBatch.from_pylist([dict(zip(columns, r, strict=True)) for r in parts], pa.schema(columns))
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            places, keys = part.single()
-            found = [_partition_keys(keys, partitions)]
-            for n in range(2, LONGEST + 1):
-                _, places, keys = part.longer(places, keys, n)
-                found.append(_partition_keys(keys, partitions))
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            ends = np.searchsorted(keys, np.arange(1, partitions + 1, dtype=np.uint64) << np.uint64(32))
-            low, rows, at = keys.astype(np.uint32), [], 0
-            for number, end in enumerate(ends):
-                if end > at:
-                    steps = np.diff(low[at:end], prepend=np.uint32(0))
-                    rows.append((number, int(counts[at:end].sum()), _packed(steps), _packed(counts[at:end])))
-                at = end
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
-                    ["part", "mass", "steps", "counts"],
-                )
+        return map(slice_counts, _slices(batches))
 
     slices = materialize(texts.mapInArrow(counted, "part int, mass long, steps binary, counts binary"), "phrase-slices")
     # One number per hash partition.
@@ -181,7 +183,8 @@ def _surviving_phrases(texts: DataFrame, least: int, partitions: int, bits: int)
         yield pa.RecordBatch.from_arrays([pa.array(np.unique(_filter_slots(kept, bits)))], ["slot"])
 
     # Spark numbers the bits of a bitmap from 1.
-    slots = slices.select("part", "steps", "counts").groupBy("part").applyInArrow(summarised, "slot long").select((F.col("slot") + 1).alias("slot"))
+    slots = slices.select("part", "steps", "counts").groupBy("part").applyInArrow(summarised, "slot long").select(F.col("slot") + 1)
+    slots = slots.toDF("slot")
     # At most 2 ** bits bits reach the driver, in blocks of 4 KB, however large the corpus is.
     blocks = slots.groupBy(F.bitmap_bucket_number("slot").alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
@@ -201,9 +204,10 @@ def phrase_counts(
     A row with an empty phrase and ``n_words`` 0 holds the language's number of
     words. NULL texts are empty, and a NULL language counts as ``und``. Repeated
     rows count each time. ``partitions`` is the number of summaries, by default
-    the session's number of shuffle partitions; each needs 12 bytes for every ``least`` phrases
-    it covers. ``bits`` sets the size of the filter between the passes, which every task holds; a full one lets
-    rare phrases through to the exact count, which costs time but changes nothing.
+    the session's number of shuffle partitions; each needs 12 bytes for every
+    ``least`` phrases it covers. ``bits`` sets the size of the filter between the
+    passes, which every task holds; a full one lets rare phrases through to the
+    exact count, which costs time but changes nothing.
     """
     spark = df.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -212,41 +216,36 @@ def phrase_counts(
         F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary").alias("text"),
     )
     passes = spark.sparkContext.broadcast(_surviving_phrases(texts, least, partitions, bits))
+    names = ["lang", "phrase", "n_words", "count"]
+
+    def known(keys: np.ndarray) -> np.ndarray:
+        slots = _filter_slots(_partition_keys(keys, partitions), bits)
+        return np.flatnonzero(passes.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
+
+    def slice_phrases(rows: list[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
+        part = Slice(rows)
+        totals = part.words_per_language
+        none = [pa.array([b""] * len(totals), pa.binary()), pa.array([0] * len(totals), pa.int32())]
+        yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), *none, pa.array(totals.values(), pa.int64())], names)
+        places, keys = part.single()
+        codes = part.ids[places]
+        for n in range(1, LONGEST + 1):
+            if n > 1:
+                goes_on, places, keys = part.longer(places, keys, n)
+                codes = codes[goes_on] * part.size + part.ids[places + n - 1]
+            # A frequent phrase starts with a frequent one, so the others need not be followed.
+            kept = known(keys)
+            places, keys, codes = places[kept], keys[kept], codes[kept]
+            _, firsts, codes, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+            firsts = places[firsts]
+            words = [part.tokens.take(pa.array(part.ids[firsts + k])) for k in range(n)]
+            phrases = pc.binary_join_element_wise(*words, b" ") if n > 1 else words[0]
+            languages = np.searchsorted(part.starts, part.ids[firsts], side="right") - 1
+            languages = pa.array(part.languages, pa.string()).take(pa.array(languages))
+            yield pa.RecordBatch.from_arrays([languages, phrases, pa.array(np.full(len(counts), n, np.int32)), pa.array(counts)], names)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def known(keys: np.ndarray) -> np.ndarray:
-            slots = _filter_slots(_partition_keys(keys, partitions), bits)
-            return np.flatnonzero(passes.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
-
-        def rows(part: Slice, phrases: pa.Array, n: int, firsts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            group = np.searchsorted(part.starts, part.ids[firsts], side="right") - 1
-            languages = pa.array(part.languages, pa.string()).take(pa.array(group))
-            sizes = pa.array(np.full(len(counts), n, np.int32))
-            return pa.RecordBatch.from_arrays([languages, phrases, sizes, pa.array(counts)], ["lang", "phrase", "n_words", "count"])
-
-        for part in _slices(batches):
-            totals = part.words_per_language
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(totals.keys(), pa.string()), pa.array([b""] * len(totals), pa.binary()),
-                    pa.array([0] * len(totals), pa.int32()), pa.array(totals.values(), pa.int64()),
-                ],
-                ["lang", "phrase", "n_words", "count"],
-            )
-            places, keys = part.single()
-            codes = part.ids[places]
-            for n in range(1, LONGEST + 1):
-                if n > 1:
-                    goes_on, places, keys = part.longer(places, keys, n)
-                    codes = codes[goes_on] * part.size + part.ids[places + n - 1]
-                # A frequent phrase starts with a frequent one, so the others need not be followed.
-                kept = known(keys)
-                places, keys, codes = places[kept], keys[kept], codes[kept]
-                _, firsts, codes, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
-                firsts = places[firsts]
-                words = [part.tokens.take(pa.array(part.ids[firsts + k])) for k in range(n)]
-                phrases = pc.binary_join_element_wise(*words, b" ") if n > 1 else words[0]
-                yield rows(part, phrases, n, firsts, counts)
+        return chain.from_iterable(map(slice_phrases, _slices(batches)))
 
     found = texts.mapInArrow(counted, "lang string, phrase binary, n_words int, count long")
     exact = found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "n_words").agg(F.sum("count").alias("count"))
