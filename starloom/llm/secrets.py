@@ -74,14 +74,13 @@ ENTROPY_CLASSES = (
 )
 
 # A word or CamelCase name with numbers at its ends only; random strings mix cases and digits throughout.
-_WORD = "[0-9]{0,8}(?:[A-Z]?[a-z]+|[A-Z]+)?(?:[A-Z][a-z]{2,})*[0-9]{0,8}"
-_SEGMENT = f"{_WORD}(?:[-_+]{_WORD})*"
+# The repeated group is possessive, which Java matches in a loop instead of a call per repeat.
+_WORD = "^[0-9]{0,8}(?:[A-Z]?[a-z]+|[A-Z]+)?(?:[A-Z][a-z]{2,})*+[0-9]{0,8}$"
 
-# Random-looking strings that are public by nature: UUIDs, integrity digests, paths and sample keys.
+# Random-looking strings that are public by nature: UUIDs, integrity digests and sample keys.
 ALLOWED = (
     "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     "^sha(1|256|384|512)-",
-    f"^{_SEGMENT}(?:/{_SEGMENT}){{3,}}$",
     "(?i)example|abcdefgh|01234567",
 )
 
@@ -165,9 +164,15 @@ def peak_entropy(string: Column, alphabet: str, window: int) -> Column:
     return F.when(F.length(string) >= window, math.log2(window) - let(places, scan) / window).otherwise(F.lit(0.0))
 
 
+def _is_path(string: Column) -> Column:
+    """Whether ``string`` has three slashes or more and only words between its separators."""
+    parts = F.split(string, "[-_+/]", -1)
+    return (F.length(string) - F.length(F.replace(string, F.lit("/"), F.lit(""))) >= 3) & F.forall(parts, lambda p: p.rlike(_WORD))
+
+
 def _entropy_spans(text: Column, c: EntropyClass, allowed: tuple[str, ...]) -> Column:
     def random(m: Column, k: Column) -> Column:
-        known = F.lit(False)
+        known = _is_path(m)
         for pattern in allowed:
             known = known | m.rlike(pattern)
         return ~known & (peak_entropy(m, c.alphabet, c.window) >= c.least_bits)
@@ -183,8 +188,8 @@ def secret_spans(
 ) -> Column:
     """All spans of secrets in ``text``: an array of (start, end, kind) by start, then kind as listed.
 
-    Matches of known patterns always count; the allow list only silences the
-    entropy detector, whose finds are dropped where a known pattern overlaps or
+    Matches of known patterns always count; the allow list and paths only silence
+    the entropy detector, whose finds are dropped where a known pattern overlaps or
     a longer find holds them.
     NULL and empty texts have none.
     """
@@ -239,5 +244,5 @@ def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 
 def find_secrets(df: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
-    """Add the column ``into`` with the secret spans of ``text``."""
+    """Add the column ``into`` with the secret spans of ``text``; equal texts get equal spans."""
     return df.withColumn(into, secret_spans(F.col(f"`{text}`")))
