@@ -168,11 +168,10 @@ def language_of(text: Column, model: LanguageModel, batch: int = 256, only_learn
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         m = shared.value
         names, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
-        known = np.flatnonzero([bool(m.languages) and t is not None and _NOT_LETTERS.sub("", t) != "" for t in texts])
+        known = np.flatnonzero([bool(m.languages) and t is not None and any(map(str.isalpha, t)) for t in texts])
         for at in range(0, len(known), batch):
             rows = known[at : at + batch]
             slots = [ngram_slots(texts.iloc[r]) for r in rows]
@@ -185,11 +184,12 @@ def language_of(text: Column, model: LanguageModel, batch: int = 256, only_learn
                 names[rows[foreign]], scores[rows[foreign]] = UNKNOWN, 0
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return predicted(text)
+    # Spark copies a deterministic function into every place that uses its result, and would run it for each.
+    return F.pandas_udf(predicted, "lang_pred string, score double").asNondeterministic()(text)
 
 
 def identify_language(
     df: DataFrame, model: LanguageModel, text: str = "text", into: str = "language", only_learned: bool = False
 ) -> DataFrame:
-    """Add the struct ``into`` with the predicted language of ``text`` and its score."""
+    """Add the struct ``into`` with the predicted language of ``text`` and its score; equal texts get equal results."""
     return df.withColumn(into, language_of(F.col(f"`{text}`"), model, only_learned=only_learned))

@@ -132,10 +132,8 @@ def linked_fingerprints(prints: DataFrame, radius: int = 3, bucket_rows: int = B
     return edges
 
 
-def _groups(df: DataFrame, id_column: str, text: str, words: int, radius: int) -> DataFrame:
-    """One row per row of ``df``: id, fingerprint, component (its smallest fingerprint) and component_id."""
-    rows = df.select(F.col(f"`{id_column}`").alias("id"), fingerprint(F.col(f"`{text}`"), words).alias("fingerprint"))
-    rows = materialize(rows, "fingerprints")
+def _groups(rows: DataFrame, radius: int) -> DataFrame:
+    """Add component (its smallest fingerprint) and component_id to written rows of id and fingerprint."""
     prints = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct")
     linked = connected_components(linked_fingerprints(prints, radius)).withColumnRenamed("node", "fingerprint")
     joined = linked.join(prints, "fingerprint")
@@ -159,7 +157,8 @@ def near_duplicate_groups(
     (NULL if no member has an id). NULL and empty texts share fingerprint zero
     and link like any other. Copies meet once, as one fingerprint.
     """
-    groups = _groups(df, id_column, text, words, radius)
+    rows = df.select(F.col(f"`{id_column}`").alias("id"), fingerprint(F.col(f"`{text}`"), words).alias("fingerprint"))
+    groups = _groups(materialize(rows, "fingerprints"), radius)
     return groups.select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
@@ -173,10 +172,12 @@ def drop_near_duplicates(
     before rows are exchanged, so a group of copies of any size stays small.
     """
     name, rank = free_name(df, "fingerprint"), free_name(df, "rank")
+    marked = materialize(df.withColumn(name, fingerprint(F.col(f"`{text}`"), words)), "fingerprints")
     # Ids may be missing or repeated, so groups are told apart by fingerprints.
-    first = _groups(df, id_column, text, words, radius).groupBy("component").agg(
+    rows = marked.select(F.col(f"`{id_column}`").alias("id"), F.col(name).alias("fingerprint"))
+    first = _groups(rows, radius).groupBy("component").agg(
         F.min_by("fingerprint", F.struct(F.col("id").isNull(), "id", "fingerprint")).alias(name)
     )
     best = Window.partitionBy(name).orderBy(F.col(f"`{id_column}`").asc_nulls_last(), F.col(f"`{text}`"))
-    kept = df.withColumn(name, fingerprint(F.col(f"`{text}`"), words)).withColumn(rank, F.row_number().over(best))
+    kept = marked.withColumn(rank, F.row_number().over(best))
     return kept.where(F.col(rank) == 1).join(first.select(name), name, "left_semi").select(*(f"`{c}`" for c in df.columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starloom.llm import queries
-from starloom.llm.language import fit_language_model, identify_language
+from starloom.llm.language import fit_language_model, identify_language, ngram_slots
 from starloom.llm.quality_model import fit_quality_model, quality_score
 
 
@@ -43,6 +43,13 @@ def test_quality_of_held_out_texts(spark, folder):
     assert right > 0.9 and kept > 0.98
 
 
+def test_texts_without_letters_have_no_language(spark):
+    examples = [("en", ngram_slots("the house by the river")), ("fr", ngram_slots("la maison au bord de la rivière"))]
+    texts = spark.createDataFrame([("½ ² ① _ 7",), ("½ the house",), ("7" * 100_000 + " maison",)], "text string")
+    named = identify_language(texts, fit_language_model(examples)).select("language.lang_pred").collect()
+    assert [r[0] for r in named] == ["und", "en", "fr"]
+
+
 def test_models_without_examples_and_texts_without_letters(spark):
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("word",)], "text string")
     named = identify_language(odd, fit_language_model([])).select("language.*").distinct().collect()
