@@ -8,6 +8,7 @@ opens new versions with surrogate keys above every stored key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,6 +154,7 @@ def load_batch(
     batch_rows: DataFrame,
     load_time: dt.datetime,
     start_after: int,
+    write: Callable[[DataFrame, str], DataFrame] = materialize,
 ) -> tuple[DataFrame, DataFrame, int]:
     """One scheduled Type 2 load from one batch of newly landed applicant rows.
 
@@ -161,12 +163,12 @@ def load_batch(
     the newest of that state and the new rows, so no earlier batch is read
     again. Only applicants with rows in this batch can change: every other
     applicant's newest row already matches its current version. Returns the
-    next dimension, the next state and the largest key; the first two are
-    written out so later loads start from files.
+    next dimension, the next state and the largest key; ``write`` stores the first
+    two, as ``dim_applicant`` and ``applicant_latest``, so later loads start from files.
     """
     new_rows = stage_applicants(batch_rows).select(*STAGED_COLUMNS)
     candidates = new_rows if latest is None else latest.unionByName(new_rows)
-    latest_next = materialize(latest_rows(candidates), "applicant-latest")
+    latest_next = write(latest_rows(candidates), "applicant_latest")
     touched = latest_next.join(new_rows.select(KEY).distinct(), [KEY], "left_semi")
     merged, top = merge_applicants_counted(dim, touched, load_time, start_after)
-    return materialize(merged, "applicant-dim"), latest_next, top
+    return write(merged, "dim_applicant"), latest_next, top

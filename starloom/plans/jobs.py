@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions import as_load_time
 from starloom.operators import current_rows
-from starloom.plans import applicants, courses, loads, quality, staging
+from starloom.plans import applicants, courses, loads, quality, scheduled, staging
 from starloom.plans import mart as mart_plans
 from starloom.plans.build import DEFAULT_LOAD_TIME, LandedData, WarehouseBuild
 from starloom.plans.reconcile import reconcile_landed_rows as count_outcomes
@@ -357,6 +358,31 @@ def append_check_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.check_log(landed, calendar, scratch_path(spark, "check-log"))
 
 
+def incremental_dimension_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both Type 1 dimensions maintained batch by batch from newly landed rows only, one row per key of either."""
+    landed = LandedData(spark, source_dir).raws()
+    raws = {name: landed[name] for name in ("raw_courses", "raw_qualifications", "raw_applicants")}
+    wh = _warehouse(spark, "dimension-loads")
+    for date, load_time in _calendar(*raws.values()):
+        scheduled.run_dimension_load(wh, {name: rows_on(df, date) for name, df in raws.items()}, load_time)
+
+    def keyed(name: str, key: str, sk: str) -> DataFrame:
+        dim = wh.read(name).drop("load_ts").withColumnsRenamed({key: "natural_key", sk: "sk"})
+        return dim.withColumn("dimension", F.lit(name))
+
+    both = keyed("dim_course", "course_code", "course_sk").unionByName(
+        keyed("dim_qualification", "qualification_id", "qualification_sk"), allowMissingColumns=True
+    )
+    return both.select(
+        "dimension", "natural_key", "sk", *staging.COURSE_VALUES, "applicant_id",
+        *(c for c in staging.QUALIFICATION_VALUES if c not in staging.COURSE_VALUES),
+    )
+
+
+def checked_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every scheduled load in turn, each published only if its checks pass; the reports up to the first that fails."""
+    landed = LandedData(spark, source_dir).raws()
+    return scheduled.run_checked_loads(_warehouse(spark, "checked-loads"), landed, _calendar(*landed.values()))
 
 
 def export_warehouse_csv(spark: SparkSession, source_dir: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,10 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
+# The column and folder name that number the parts of a table stored in parts.
+PART = "part"
+
+
 class Warehouse:
     """A folder of versioned tables and the manifests that publish them."""
 
@@ -60,13 +64,23 @@ class Warehouse:
         """The published version of table ``name``, or None when it was never published."""
         m = self.latest()
         if m is None or name not in m["tables"]:
-            return None
+            return self.read_parts(name)
         return self.read_path(name, m["tables"][name])
 
-    def read_path(self, name: str, path: str) -> DataFrame:
+    def read_parts(self, name: str, numbers: Collection[int] | None = None) -> DataFrame | None:
+        """The published parts of a table written by ``publish_parts``, or only those with these numbers; None if there are none."""
+        m = self.latest()
+        tables = m["tables"] if m else {}
+        if numbers is None:
+            paths = [path for key, path in tables.items() if key.startswith(f"{name}/{PART}=")]
+        else:
+            paths = [tables[key] for key in (f"{name}/{PART}={n}" for n in numbers) if key in tables]
+        return self.read_path(name, *paths) if paths else None
+
+    def read_path(self, name: str, *paths: str) -> DataFrame:
         schema = ALL_SCHEMAS.get(name)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
     # -- writing -----------------------------------------------------------------
     def write_version(self, name: str, df: DataFrame) -> str:
@@ -78,7 +92,7 @@ class Warehouse:
     def declare(self, names: list[str]) -> None:
         """Publish empty versions of tables that do not exist yet; a no-op for existing ones."""
         m = self.latest()
-        existing = set(m["tables"]) if m else set()
+        existing = {key.partition(f"/{PART}=")[0] for key in m["tables"]} if m else set()
         missing = [n for n in names if n not in existing]
         if not missing:
             return
@@ -112,9 +126,25 @@ class Warehouse:
         self._publish(paths, label, load_time, base)
         return paths
 
+    def publish_parts(self, name: str, df: DataFrame, numbers: Collection[int], label: str, load_time: dt.datetime) -> None:
+        """Replace the parts ``numbers`` of table ``name`` by the rows of ``df``, whose column ``part`` tells where each belongs.
+
+        All other parts keep their files, so the work follows from the parts that
+        change. The new parts become visible together, like whole tables do.
+        """
+        path = f"{self.root}/tables/{name}/v-{uuid.uuid4().hex}"
+        df.repartition(len(numbers) or 1, PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
+        self._publish({f"{name}/{PART}={n}": f"{path}/{PART}={n}" for n in numbers}, label, load_time, self.latest())
+
     def _publish(self, paths: dict[str, str], label: str | None, load_time: dt.datetime | None, base: dict | None) -> None:
         seq = (base["load_seq"] + 1) if base else 0
         tables = dict(base["tables"]) if base else {}
+        for key in paths:
+            name, _, number = key.partition(f"/{PART}=")
+            # A table is stored either whole or in parts.
+            stale = [name] if number else [k for k in tables if k.startswith(f"{name}/{PART}=")]
+            for k in stale:
+                tables.pop(k, None)
         tables.update(paths)
         row = [(seq, label, load_time, tables)]
         manifest = self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1)
@@ -122,6 +152,33 @@ class Warehouse:
         manifest.write.mode("errorifexists").json(f"{self.root}/_manifests/{seq:010d}-{uuid.uuid4().hex}")
 
 
+class PendingLoad:
+    """The tables of one load: each is written once, and none is visible before ``publish``.
+
+    Later steps and checks read the written tables, so what is checked is what
+    gets published. A load that is given up leaves the published tables as they are.
+    """
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+        self.base = wh.latest()
+        self.paths: dict[str, str] = {}
+
+    def prior(self, name: str) -> DataFrame | None:
+        """Table ``name`` as published before this load, or None."""
+        path = self.base["tables"].get(name) if self.base else None
+        return None if path is None else self.wh.read_path(name, path)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write the load's version of table ``name`` and return it as written."""
+        self.paths[name] = self.wh.write_version(name, df)
+        return self.wh.spark.read.schema(df.schema).parquet(self.paths[name])
+
+    def publish(self, label: str, load_time: dt.datetime) -> None:
+        """Make all written tables visible together."""
+        self.wh._publish(self.paths, label, load_time, self.base)
+
+
 def replace_table(wh: Warehouse, name: str, df: DataFrame, rules: TableRules | None = None) -> str:
     """Full refresh of one table: write a new version, check it, then publish it alone."""
     paths = wh.publish({name: df}, label=None, rules={name: rules} if rules else None)
