@@ -2,6 +2,7 @@
 
 from starloom.operators.aggregate import count_rows, duplicate_keys, max_per_key
 from starloom.operators.checks import ERROR, WARNING, Check, ChecksFailed, raise_on_failure, run_checks
+from starloom.operators.compare import changed_rows, checksum, same_rows
 from starloom.operators.constraints import ConstraintViolation, TableRules, constraint_report, enforce_constraints
 from starloom.operators.keys import apply_keys, assign_surrogate_keys, max_key, number_rows
 from starloom.operators.ordering import (
@@ -49,6 +50,8 @@ __all__ = [
     "assign_surrogate_keys",
     "attach_lineage",
     "below_threshold",
+    "changed_rows",
+    "checksum",
     "constraint_report",
     "count_rows",
     "current_rows",
@@ -71,6 +74,7 @@ __all__ = [
     "raise_on_failure",
     "rank_by_priority",
     "run_checks",
+    "same_rows",
     "scd2_changes",
     "scd2_close",
     "scd2_merge",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import as_load_time
 from starloom.operators import current_rows
-from starloom.plans import applicants, courses, loads, quality, scheduled, staging
+from starloom.plans import applicants, courses, drift, history, loads, quality, scheduled, staging
 from starloom.plans import mart as mart_plans
 from starloom.plans.build import DEFAULT_LOAD_TIME, LandedData, WarehouseBuild
 from starloom.plans.reconcile import reconcile_landed_rows as count_outcomes
@@ -385,6 +385,30 @@ def checked_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return scheduled.run_checked_loads(_warehouse(spark, "checked-loads"), landed, _calendar(*landed.values()))
 
 
+def rebuild_applicant_history(spark: SparkSession, source_dir: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
+    """Applicant history by the rows' own dates; rows without a date are published beside it as ``undated_applicants``."""
+    staged = staging.stage_applicants(LandedData(spark, source_dir).raw_applicants)
+    wh = _warehouse(spark, "rebuilt-history")
+    tables = {"dim_applicant": history.rebuild_history(staged, as_load_time(load_time)), "undated_applicants": history.undated_rows(staged)}
+    wh.publish(tables, label="rebuild", load_time=as_load_time(load_time), rules={"dim_applicant": loads.TABLE_RULES["dim_applicant"]})
+    return wh.read("dim_applicant")
+
+
+def mart_changes_per_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart rows that every scheduled load inserted, changed or removed, as delivered load by load."""
+    landed = LandedData(spark, source_dir).raws()
+    return scheduled.deliver_mart_changes(_warehouse(spark, "mart-changes"), landed, _calendar(*landed.values()))
+
+
+def batch_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values, distinct values and median scores of every landed batch against all earlier ones."""
+    summaries = None
+    for name, raw in LandedData(spark, source_dir).raws().items():
+        one = drift.summarize_batches(raw, name)
+        summaries = one if summaries is None else summaries.unionByName(one)
+    return drift.drift_report(materialize(summaries, "batch-summaries"))
+
+
 def export_warehouse_csv(spark: SparkSession, source_dir: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """Export the six tables as CSV folders; return the course export read back as text."""
     build = _full_build(spark, source_dir, load_time)
