@@ -40,10 +40,24 @@ def enrich_left(base: DataFrame, *sides: tuple[DataFrame, Sequence[str]]) -> Dat
 def find_orphans(child: DataFrame, parent: DataFrame, on: Sequence[str] | dict[str, str]) -> DataFrame:
     """Child rows with no parent; a NULL child key matches nothing, so it is an orphan.
 
-    One anti join reads the child once; adaptive execution splits a partition
-    that many equal or NULL keys make too large.
+    One anti join reads the child once. Rows with a NULL key are spread over all
+    tasks by a hash of the whole row. As the spread is part of the join key, both
+    sides are exchanged just before the join, so that adaptive execution can
+    split a partition that one frequent key makes too large.
     """
-    return child.join(parent, _on(child, parent, on), "left_anti")
+    pairs = dict(on) if isinstance(on, dict) else {k: k for k in on}
+    missing = F.lit(False)
+    for lk in pairs:
+        missing = missing | F.col(lk).isNull()
+    spread = F.when(missing, F.xxhash64(*child.columns)).otherwise(F.lit(0).cast("long"))
+    left = child.withColumn("__spread", spread)
+    # Zero for every parent, in a form that the optimizer does not turn into a constant.
+    zero = F.xxhash64(*pairs.values()).bitwiseAND(F.lit(0).cast("long"))
+    right = parent.select(*(F.col(rk).alias(f"__parent_{k}") for k, rk in enumerate(pairs.values())), zero.alias("__zero"))
+    condition = left["__spread"] == right["__zero"]
+    for k, lk in enumerate(pairs):
+        condition = condition & (left[lk] == right[f"__parent_{k}"])
+    return left.join(right, condition, "left_anti").drop("__spread")
 
 
 def not_yet_seen(new: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:

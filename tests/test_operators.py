@@ -15,6 +15,7 @@ from starloom.operators import (
     constraint_report,
     desc,
     enforce_constraints,
+    find_orphans,
     first_per_key,
     latest_per_key,
     quarantine_orphans,
@@ -145,3 +146,20 @@ def test_business_key_dedup_compares_ids_as_text(spark):
 
     df = spark.createDataFrame([("1", "P9"), ("1", "P10"), ("", "P2")], "k string, id string")
     assert {r["k"]: r["id"] for r in dedup_business_key(df, ["k"], "id").collect()} == {"1": "P10", "": "P2"}
+
+
+def test_orphans_without_a_key_spread_over_the_tasks(spark):
+    child = spark.range(20_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN id % 50 END AS parent")
+    parent = spark.range(0, 50, 4).selectExpr("id AS key")
+    held = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        orphans = find_orphans(child, parent.distinct(), {"parent": "key"})
+        sizes = [r["count"] for r in orphans.where("parent IS NULL").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 10_000 and max(sizes) < 4_000
+    expected = sorted(i for i in range(20_000) if i % 2 or (i % 50) % 4)
+    assert sorted(r["id"] for r in orphans.collect()) == expected
