@@ -87,26 +87,53 @@ def model():
         return PieceModel(file.read())
 
 
-def every_segmentation(model, text):
-    if not text:
-        return [(0.0, ())]
-    out = []
-    for end in range(1, len(text) + 1):
-        found = model.ids.get(text[:end])
-        steps = [(found[1], (found[0],))] if found else []
-        if end == 1 and not found:
-            steps = [(-20.0 * len(text[0].encode()), tuple(model.bytes[b] for b in text[0].encode()))]
-        out += [(s + rest, ids + more) for s, ids in steps for rest, more in every_segmentation(model, text[end:])]
-    return out
-
-
-@pytest.mark.parametrize("text", ["hello a", "the cat é☃", " a  b c", ""])
+def every_segmentation(model, text, free, at=0):
+    """All (cost, ids) from ``at`` on; ``free`` holds the places of the encoding's own pieces."""
+    if at == len(text):
+        return [(0, ())]
+    steps = [(end, *model.pieces[text[at:end]]) for end in range(at + 1, len(text) + 1) if text[at:end] in model.pieces]
+    steps = [(end, (i,), cost) for end, i, cost in steps]
+    if text[at] not in model.pieces:
+        spelt = text[at].encode()
+        steps.append((at + 1, tuple(model.bytes[b] for b in spelt), 20_000 * len(spelt)))
+    return [
+        ((0 if (at, end) in free else cost) + rest, ids + more)
+        for end, ids, cost in steps
+        for rest, more in every_segmentation(model, text, free, end)
+    ]
+
+
+@pytest.mark.parametrize("text", ["hello a", "the cat é☃", " a  b c", "zqxj", "☃☃", "aaaaaaaa", ""])
 def test_best_segmentations_match_a_full_search(model, text):
-    expected = sorted((s for s, _ in every_segmentation(model, model.normalize(text))), reverse=True)[:5]
-    found = model.segmentations(text, 5)
-    assert [s for s, _ in found] == pytest.approx(expected)
-    assert len({ids for _, ids in found}) == len(found)
-    assert {model.decode(np.frombuffer(ids, "<i4")) for _, ids in found} == {text}
+    own, plain = model.model.encode(text), model.model.normalize(text)
+    ends = np.cumsum([0, *model.widths[own]]).tolist()
+    assert ends[-1] == len(plain)
+    expected = sorted(cost for cost, _ in every_segmentation(model, plain, set(zip(ends, ends[1:], strict=False))))[:5]
+    (found,) = model.segmentations([text], 5)
+    assert [cost for cost, _ in found] == expected
+    assert found[0][1].tolist() == own
+    assert len({tuple(ids) for _, ids in found}) == len(found)
+    assert {model.decode(ids) for _, ids in found} == {text}
+
+
+def test_very_long_words_and_texts_are_encoded_whole(model):
+    texts = ["a" * 30_000, "Ab1-" * 10_000, "words and more " * 20_000]
+    for text, found in zip(texts, model.segmentations(texts, 3), strict=True):
+        assert found[0][1].tolist() == model.model.encode(text)
+        assert len(found) == 3 and {model.decode(ids) for _, ids in found} == {text}
+
+
+def test_the_best_pieces_are_the_tokenizers_own(spark, model, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text")
+    rows = encode_pieces(docs, PIECES, n=2).collect()
+    assert rows and all(r["segmentations"][0]["ids"] == model.model.encode(r["text"]) for r in rows if r["text"] is not None)
+
+
+def test_missing_and_repeated_texts_and_empty_tables(spark):
+    df = spark.createDataFrame([(None, 1), ("", 2), ("same", 3), ("same", 4)], "text string, segmentations long")
+    rows = [r["pieces"] for r in encode_pieces(df, PIECES, into="pieces").collect()]
+    assert rows[0] is None and [list(s["ids"]) for s in rows[1]] == [[]] and rows[2] == rows[3]
+    assert encode_pieces(df.limit(0), PIECES).count() == 0
 
 
 def test_texts_decode_back(spark, odd_dir):
