@@ -8,6 +8,7 @@ that vary from page to page are recognised by their tags and names.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -35,6 +36,15 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong"
     " sub sup time tt u var wbr".split()
 )
+# Elements whose end tag may be missing: a start tag of the second group closes them, unless one of the third lies between.
+_ENDED_BY = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    "dt": (("dt", "dd"), ("dl",)),
+    "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("table",)),
+    "th": (("td", "th"), ("table",)),
+    "tr": (("tr", "td", "th"), ("table",)),
+}
 _LABELS = frozenset(("label", "legend"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NAME = re.compile(r"[a-z]+")
@@ -43,15 +53,18 @@ _STATE = re.compile(r"(?<!\S)(?:no|non|has|have|with|without)[-_]\S+")
 
 
 class _Element:
-    """An open element: ``doubtful`` holds those around it, or itself, that are furniture unless they frame the content."""
+    """An open element: ``part`` is the innermost container around its text, itself included, and ``outer`` the one around it.
 
-    __slots__ = ("tag", "kept", "within", "digest", "parts", "doubtful", "titled", "names")
+    ``doubtful`` holds those around it, or itself, that are furniture unless they frame the content.
+    """
+
+    __slots__ = ("tag", "kept", "within", "digest", "part", "outer", "doubtful", "titled", "names")
 
-    def __init__(self, tag: str, kept: bool, within: bool, parts: tuple, doubtful: tuple) -> None:
+    def __init__(self, tag: str, kept: bool, within: bool, outer: _Element | None, doubtful: tuple) -> None:
         self.tag, self.kept, self.within, self.doubtful = tag, kept, within, doubtful
         self.titled, self.names = False, ""
         self.digest = xxhash.xxh64(tag) if tag in _CONTAINERS else None
-        self.parts = (*parts, self) if self.digest else parts
+        self.part, self.outer = (self if self.digest else outer), outer
 
 
 class PageReader(HTMLParser):
@@ -64,7 +77,8 @@ class PageReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", True, False, (), ())]
+        self.open = [_Element("", True, False, None, ())]
+        self.tags: Counter[str] = Counter()
         self.runs: list[tuple[str, _Element]] = []
         self.digests: list[_Element] = []
         self.contents: list[_Element] = []
@@ -72,16 +86,21 @@ class PageReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in _INLINE:
             self._add(" ")
-        if tag in _VOID or tag in ("p", "html"):
+            self._end(("p",), ())
+        if tag in _ENDED_BY:
+            self._end(*_ENDED_BY[tag])
+        if tag in _VOID or tag == "html":
             return
         above = self.open[-1]
         found = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role")}
         names = f"{found.get('class', '')} {found.get('id', '')}" if found else ""
+        if tag == "p" and found.get("role") not in ROLES and not _is_furniture(names):
+            return
         within = above.within or tag in CONTENT
         kept = above.kept and tag not in FURNITURE and found.get("role") not in ROLES
         if tag == "header" and not within or tag in _LABELS and above.doubtful:
             kept = False
-        element = _Element(tag, kept, within, above.parts, above.doubtful)
+        element = _Element(tag, kept, within, above.part, above.doubtful)
         if tag == "form" or found.get("role") == "form" or tag not in CONTENT and tag != "body" and _is_furniture(names):
             element.doubtful, element.names = (*above.doubtful, element), names
         if kept and tag in CONTENT:
@@ -91,24 +110,34 @@ class PageReader(HTMLParser):
                 outer.titled = True
         if element.digest:
             self.digests.append(element)
-        elif element.parts:
-            element.parts[-1].digest.update(f"<{tag}>")
+        elif element.part:
+            element.part.digest.update(f"<{tag}>")
         self.open.append(element)
+        self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
+        if tag == "svg":
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self._add(" ")
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                self._leave(k)
-                break
+        self._end((tag,), ())
+
+    def _end(self, tags: tuple, limits: tuple) -> None:
+        """Close the nearest open element among ``tags``, if there is one inside the nearest of ``limits``."""
+        if any(self.tags[t] for t in tags):
+            for k in range(len(self.open) - 1, 0, -1):
+                if self.open[k].tag in limits:
+                    break
+                if self.open[k].tag in tags:
+                    self._leave(k)
+                    break
 
     def handle_data(self, data: str) -> None:
-        if parts := self.open[-1].parts:
-            parts[-1].digest.update(data)
+        if part := self.open[-1].part:
+            part.digest.update(data)
         self._add(data)
 
     def close(self) -> None:
@@ -119,8 +148,9 @@ class PageReader(HTMLParser):
         """Close the open elements from the ``k``-th on; a container's hash goes into that of the one around it."""
         while len(self.open) > k:
             element = self.open.pop()
-            if element.digest and len(element.parts) > 1:
-                element.parts[-2].digest.update(element.digest.digest())
+            self.tags[element.tag] -= 1
+            if element.digest and element.outer:
+                element.outer.digest.update(element.digest.digest())
 
     def _add(self, text: str) -> None:
         top = self.open[-1]
@@ -159,6 +189,14 @@ def _signed(digest: int) -> int:
     return digest - 2**64 if digest >= 2**63 else digest
 
 
+def _hashes_around(part: _Element | None, hashes: dict[int, int]) -> list[int]:
+    found = []
+    while part:
+        found.append(hashes[id(part)])
+        part = part.outer
+    return found
+
+
 def read_page(html: str) -> tuple[list[str], list[list[int]], list[int]]:
     """Text runs that are not furniture, the hashes of the containers around each, and all container hashes.
 
@@ -170,17 +208,21 @@ def read_page(html: str) -> tuple[list[str], list[list[int]], list[int]]:
     hashes = {id(e): _signed(e.digest.intdigest()) for e in reader.digests}
     frames = reader.frames()
     has_content = any(frames.issuperset(c.doubtful) for c in reader.contents)
-    texts, around, last = [], [], None
+    texts, around, last, space = [], [], None, False
     for text, element in reader.runs:
-        parts = element.parts
+        # White space between texts needs no list of its containers.
+        if not text or text.isspace():
+            space = True
+            continue
         if has_content and not element.within or not frames.issuperset(element.doubtful):
             continue
-        if last == parts and texts:
-            texts[-1].append(text)
+        if last is element.part and texts:
+            texts[-1] += [" ", text] if space else [text]
         else:
-            texts.append([text])
-            around.append([hashes[id(e)] for e in parts])
-            last = parts
+            texts.append([" ", text] if space else [text])
+            around.append(_hashes_around(element.part, hashes))
+            last = element.part
+        space = False
     return ["".join(t) for t in texts], around, sorted(set(hashes.values()))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -44,6 +46,29 @@ def test_content_stays_whatever_is_around_it():
     assert {h: " ".join("".join(read_page(h)[0]).split()) for h in FRAMED} == FRAMED
 
 
+# Invented pages with missing end tags, closed drawings and furniture in paragraphs.
+LOOSE = {
+    "<article><ul><li class='promo'>Ad<li>Real content</ul></article>": "Real content",
+    "<article><table><tr><td class='promo'>Ad<td>Real<tr><td>content</table></article>": "Real content",
+    "<article><ul><li class='promo'>Ad<ul><li>More ad</ul>Ad<li>Real</ul></article>": "Real",
+    "<article>Before <svg/>after</article>": "Before after",
+    "<article><p class='advert'>Buy <b>now</b><p>Real<p class='cookie-notice'>OK?</p> content</article>": "Real content",
+    "<article><p class='advert'>Buy<div>Real</div></article>": "Real",
+    "<article>a<div> </div>b<b>c</b></article>": "a bc",
+}
+
+
+def test_missing_end_tags_lose_no_content():
+    assert {h: " ".join(" ".join(read_page(h)[0]).split()) for h in LOOSE} == LOOSE
+
+
+def test_deep_nesting_is_read_in_proportion_to_its_length():
+    started = time.process_time()
+    texts, around, _ = read_page("<div>" * 20_000 + "Deep<p>down</p>" + "</div>" * 20_000)
+    assert "".join(texts).split() == ["Deep", "down"] and len(around[0]) == 20_000
+    assert time.process_time() - started < 10
+
+
 def test_repeated_containers_go_but_copied_articles_stay(spark):
     box = "<div>Brought to you by <i>us</i></div>"
     rows = [(f"http://a.example/{k}", f"{box}<div>Story {k}</div>") for k in range(5)]
