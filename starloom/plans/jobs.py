@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import as_load_time
 from starloom.operators import current_rows
-from starloom.plans import applicants, courses, drift, history, loads, quality, scheduled, staging
+from starloom.plans import applicants, courses, drift, forecast, history, loads, offer_round, quality, scheduled, staging
 from starloom.plans import mart as mart_plans
 from starloom.plans.build import DEFAULT_LOAD_TIME, LandedData, WarehouseBuild
 from starloom.plans.reconcile import reconcile_landed_rows as count_outcomes
@@ -432,3 +432,14 @@ def offers_by_state_at_offer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Offers by the applicant's state on the offer date and by their current state."""
     fact = _fact_build(spark, source_dir).fact_preference
     return mart_plans.offers_by_state_at_offer(fact, replay_batches(spark, source_dir))
+
+
+def simulate_offer_round(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The course each applicant would get per year if entry scores alone decided."""
+    b = _full_build(spark, source_dir, DEFAULT_LOAD_TIME)
+    return offer_round.simulate_offer_round(b.fact_preference, mart_plans.best_atar_per_applicant(b.dim_qualification))
+
+
+def forecast_acceptances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answered and open offers with the probability that they are accepted."""
+    return forecast.forecast_acceptances(_fact_build(spark, source_dir).fact_preference)
