@@ -30,6 +30,13 @@ NAMES = frozenset(
     " disqus gdpr menu modal nav navbar navigation newsletter notice notices paywall popup promo promoted promotion related"
     " reply replies share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Those of them that also name content (related-work, share-price) unless only words for page layout stand beside them.
+AMBIGUOUS = frozenset("banner disclaimer menu modal notice notices promotion related share sharing social subscription".split())
+LAYOUT = frozenset(
+    "area article articles bar block bottom box button buttons card cards container content footer group header icon icons inner"
+    " item items left link links list media module more outer page panel post posts right row section site slot stories story text"
+    " tools top wrap wrapper".split()
+)
 CONTENT = frozenset(("article", "main"))
 _CONTAINERS = frozenset("div section ul ol dl table nav header footer aside form figure".split())
 _INLINE = frozenset(
@@ -182,7 +189,14 @@ class PageReader(HTMLParser):
 
 
 def _is_furniture(names: str) -> bool:
-    return not NAMES.isdisjoint(_NAME.findall(names)) and not NAMES.isdisjoint(_NAME.findall(_STATE.sub(" ", names)))
+    if NAMES.isdisjoint(_NAME.findall(names)):
+        return False
+    for name in _STATE.sub(" ", names).split():
+        words = set(_NAME.findall(name))
+        found = words & NAMES
+        if found - AMBIGUOUS or found and words <= NAMES | LAYOUT:
+            return True
+    return False
 
 
 def _signed(digest: int) -> int:

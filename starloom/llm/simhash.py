@@ -138,7 +138,8 @@ def _groups(rows: DataFrame, radius: int) -> DataFrame:
     linked = connected_components(linked_fingerprints(prints, radius)).withColumnRenamed("node", "fingerprint")
     joined = linked.join(prints, "fingerprint")
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = linked.join(smallest, "component").select("fingerprint", "component", "component_id")
+    # Written first, so that Spark can split the members of a very large component.
+    named = linked.join(materialize(smallest, "component-ids"), "component").select("fingerprint", "component", "component_id")
     ids = prints.join(named, "fingerprint", "left").select(
         "fingerprint",
         F.coalesce("component", "fingerprint").alias("component"),

@@ -75,9 +75,15 @@ def write_archives(
     rows = pages.select(
         pages[id_column].alias("key"), pages[url].alias("url"), F.coalesce(pages[payload], F.lit("")).alias("payload")
     ).withColumn("digest", F.sha1("payload"))
-    repeated = rows.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
-    first = F.when(~F.col("key").eqNullSafe(F.col("first")), F.col("first")).cast("string")
-    rows = rows.join(repeated, "digest", "left").select(F.col("key").cast("string"), "url", "payload", "digest", first.alias("first"))
+    # Revisits are found by ids and digests alone, so payloads are never gathered by digest, however common one is.
+    ids = rows.select("key", "digest")
+    repeated = ids.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    found = ids.join(materialize(repeated, "repeated-payloads"), "digest").where(~F.col("key").eqNullSafe(F.col("first")))
+    revisits = materialize(found.groupBy("key", "digest").agg(F.min("first").alias("first")), "revisits").alias("revisit")
+    same = F.col("page.key").eqNullSafe(F.col("revisit.key")) & (F.col("page.digest") == F.col("revisit.digest"))
+    rows = rows.alias("page").join(revisits, same, "left").select(
+        F.col("page.key").cast("string"), "url", "payload", "page.digest", F.col("first").cast("string")
+    )
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -39,6 +39,26 @@ def test_pages_come_back_from_any_split(spark, tmp_path):
             assert row["payload"] == (None if first else payload)
 
 
+def test_a_common_page_is_written_by_many_tasks(spark, tmp_path):
+    html = F.when(F.col("id") % 2 == 0, "<p>Not found").otherwise(F.concat(F.lit("<p>Page "), "id"))
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("http://a").alias("url"), html.alias("html"))
+    # Without these settings, so small a table would be joined and written in one task.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        files = write_archives(pages, f"file://{tmp_path}").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    revisits = []
+    for file in files:
+        records = read_archives(spark.createDataFrame([file])).where("record_type = 'revisit'")
+        revisits.append(records.where("refers_to = '0'").count())
+    assert sum(revisits) == 199 and max(revisits) < 100
+
+
 def test_every_page_is_listed_once(spark, odd_dir):
     pages = spark.read.parquet(f"{odd_dir}/pages.parquet")
     listed = queries.archived_pages(spark, odd_dir)

@@ -39,6 +39,8 @@ FRAMED = {
     "<div class='menu-open'><article>One</article></div><div class='menu-open'><article>Three</article></div>": "One Three",
     "<div>Story</div><form>Your name</form>": "Story",
     "<nav>Menu</nav><div class='cookie-notice'>OK?</div>": "",
+    "<article><section id='related-work'>Earlier</section><div class='share-price'>Up</div></article>": "Earlier Up",
+    "<article>Story<section id='related-posts'>More</section><div class='share'>Tell</div></article>": "Story",
 }
 
 

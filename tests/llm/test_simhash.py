@@ -8,8 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.llm.components import connected_components
+from starloom.llm.components import connected_components, with_smallest
 from starloom.llm.simhash import (
     covering_masks,
     drop_near_duplicates,
@@ -17,6 +18,7 @@ from starloom.llm.simhash import (
     near_duplicate_groups,
     simhash,
 )
+from starloom.session import materialize
 
 
 def groups(nodes, edges):
@@ -88,3 +90,16 @@ def test_long_chain_is_one_component(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, FINGERPRINT string")
     assert drop_near_duplicates(none).count() == 0
+
+
+def test_links_of_a_hub_stay_spread(spark):
+    hub = spark.range(1, 20_001).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+    others = spark.range(30_000, 40_000).select(F.col("id").alias("a"), (F.col("id") + 20_000).alias("b"))
+    links = materialize(hub.unionByName(others).repartition(8), "hub-links")
+    tied = with_smallest(links)
+    assert tied.where("a = 0").agg(F.count("*"), F.max("least")).first() == (20_000, 1)
+    assert tied.where("a > 0").agg(F.count("*"), F.count_if(F.col("b") == F.col("least"))).first() == (10_000, 10_000)
+    shares = tied.where("a = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in shares) <= 10_000
+    groups = connected_components(links).groupBy("component").count()
+    assert groups.where("component = 0").first()["count"] == 20_001 and groups.count() == 10_001
