@@ -24,6 +24,7 @@ from starloom.operators.relational import (
     find_orphans,
     keep_matched,
     lookup_keys,
+    mark_possible_matches,
     not_yet_seen,
 )
 from starloom.operators.scd import (
@@ -66,6 +67,7 @@ __all__ = [
     "keep_matched",
     "latest_per_key",
     "lookup_keys",
+    "mark_possible_matches",
     "max_key",
     "max_per_key",
     "not_yet_seen",
