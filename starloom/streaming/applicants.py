@@ -4,7 +4,7 @@ The stream watches the applicant landing table, whose batches arrive as new
 folders of files. Each micro-batch may hold one or several landed batches;
 they are merged one calendar date at a time, in date order, because merging
 two batches at once would lose the versions between them. The newest staged
-row per applicant is kept as a table next to the dimension and updated from
+rows of applicants are kept as a table next to the dimension and added to from
 new rows only, so a merge never rereads earlier batches. Both tables are
 published together per batch. The stream's own checkpoint keeps it from
 reading a file twice; should a stopped micro-batch run again, merging the same
@@ -20,10 +20,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import applicants, staging
+from starloom.operators import max_key
+from starloom.plans import applicants
 from starloom.sources.landing import load_label
-from starloom.sources.schemas import DIM_APPLICANT, RAW_SCHEMAS
-from starloom.sources.store import Warehouse
+from starloom.sources.schemas import RAW_SCHEMAS
+from starloom.sources.store import PendingLoad, Warehouse
 
 LATEST_TABLE = "applicant_latest"
 
@@ -38,22 +39,10 @@ def merge_batch(
 
     ``before_publish`` is called after each table is written, before anything is published.
     """
-    spark = rows.sparkSession
-    prior_dim = wh.read("dim_applicant")
-    if prior_dim is None:
-        prior_dim = spark.createDataFrame([], DIM_APPLICANT)
-    prior_latest = wh.read(LATEST_TABLE)
-    staged = staging.stage_applicants(rows).select(*applicants.STAGED_COLUMNS)
-    candidates = staged if prior_latest is None else prior_latest.unionByName(staged)
-    latest = applicants.latest_rows(candidates)
-    touched = latest.join(staged.select(applicants.KEY).distinct(), [applicants.KEY], "left_semi")
-    dim = applicants.merge_applicants(prior_dim, touched, load_time)
-    wh.publish(
-        {LATEST_TABLE: latest, "dim_applicant": dim},
-        label=load_label(load_time),
-        load_time=load_time,
-        before_publish=before_publish,
-    )
+    load = PendingLoad(wh, before_publish)
+    stored = load.prior("dim_applicant")
+    applicants.load_batch(stored, load.prior(LATEST_TABLE), rows, load_time, max_key(stored, applicants.SK), load)
+    load.publish(load_label(load_time), load_time)
 
 
 def merge_micro_batch(wh: Warehouse, batch: DataFrame) -> None:
