@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from starloom.operators import mark_possible_matches
+from starloom.plans.build import LandedData, WarehouseBuild
 from starloom.session import scratch_path
 from starloom.sources.schemas import RAW_SCHEMAS
 from starloom.sources.store import Warehouse
@@ -61,3 +62,9 @@ def test_the_filter_keeps_every_match(spark):
         assert marked.count() == 5000
         assert marked.where("k % 50 = 0 AND NOT found").count() == 0
     assert marked.where("found").count() < 110
+
+
+def test_tables_compute_the_fact_once(spark, small_dir):
+    tables = WarehouseBuild.from_landed(LandedData(spark, small_dir)).tables()
+    read = {path.rsplit("/", 1)[0] for path in tables["fact_preference"].inputFiles()}
+    assert len(read) == 1 and read < {path.rsplit("/", 1)[0] for path in tables["accepted_offers"].inputFiles()}
