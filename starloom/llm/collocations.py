@@ -93,6 +93,18 @@ def _filter_slots(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys * _MIX >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _counted_keys(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in ``found`` in order, and how often each occurs; empties ``found``.
+
+    The keys of a slice are its largest array, so they are sorted in place.
+    """
+    keys = np.concatenate(found)
+    found.clear()
+    keys.sort()
+    firsts = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]]))
+    return keys[firsts], np.diff(firsts, append=len(keys))
+
+
 class Summary:
     """A Misra-Gries summary of counted keys.
 
@@ -157,7 +169,7 @@ def _surviving_phrases(texts: DataFrame, least: int, partitions: int, bits: int)
         for n in range(2, LONGEST + 1):
             _, places, keys = part.longer(places, keys, n)
             found.append(_partition_keys(keys, partitions))
-        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        keys, counts = _counted_keys(found)
         ends = np.searchsorted(keys, np.arange(partitions + 1, dtype=np.uint64) << np.uint64(32))
         low, parts = keys.astype(np.uint32), []
         for number, (at, end) in enumerate(pairwise(ends)):
@@ -167,7 +179,9 @@ def _surviving_phrases(texts: DataFrame, least: int, partitions: int, bits: int)
         return pa.RecordBatch.from_pylist([dict(zip(columns, r, strict=True)) for r in parts], pa.schema(columns))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(slice_counts, _slices(batches))
+        yield from map(slice_counts, _slices(batches))
+        # Python processes live on between tasks; they hand back what Arrow keeps for reuse.
+        pa.default_memory_pool().release_unused()
 
     slices = materialize(texts.mapInArrow(counted, "part int, mass long, steps binary, counts binary"), "phrase-slices")
     # One number per hash partition.
@@ -245,7 +259,8 @@ def phrase_counts(
             yield pa.RecordBatch.from_arrays([languages, phrases, pa.array(np.full(len(counts), n, np.int32)), pa.array(counts)], names)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return chain.from_iterable(map(slice_phrases, _slices(batches)))
+        yield from chain.from_iterable(map(slice_phrases, _slices(batches)))
+        pa.default_memory_pool().release_unused()
 
     found = texts.mapInArrow(counted, "lang string, phrase binary, n_words int, count long")
     exact = found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "n_words").agg(F.sum("count").alias("count"))

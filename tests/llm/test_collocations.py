@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 
-from starloom.llm.collocations import Summary, collocations, phrase_counts
+from starloom.llm.collocations import Summary, _counted_keys, collocations, phrase_counts
 
 
 def plain_counts(rows):
@@ -70,3 +71,17 @@ def test_summaries_lose_no_frequent_key():
 def test_no_texts(spark):
     none = spark.createDataFrame([], "text string, lang string, LANG_ string")
     assert collocations(phrase_counts(none)).count() == 0
+
+
+def test_counting_keys_needs_little_memory_beside_them():
+    parts = [np.arange(500_000, dtype=np.uint64)[::-1] % np.uint64(1000) for _ in range(4)]
+    tracemalloc.start()
+    try:
+        keys, counts = _counted_keys(parts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert keys.tolist() == list(range(1000)) and counts.tolist() == [2000] * 1000
+    # The keys themselves take 16 MB.
+    assert peak < 24e6
+    assert [len(x) for x in _counted_keys([np.empty(0, np.uint64)])] == [0, 0]
