@@ -18,6 +18,7 @@ from starloom.functions.casts import batch_time
 from starloom.functions.predicates import any_changed
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.ordering import asc
+from starloom.session import materialize
 
 IS_CURRENT = "is_current"
 VALID_FROM = "valid_from"
@@ -157,7 +158,8 @@ def upsert_type1(
     if prior is None:
         fresh = incoming.select(key, *keep_cols, *update_cols).withColumn(LOAD_TS, stamp)
         return assign_surrogate_keys(fresh, sk, [asc(key)], start_after=start_after).select(*columns)
-    inc = incoming.select(key, *keep_cols, *update_cols)
+    # Written once, as stored, matched and new rows are each told apart by it.
+    inc = materialize(incoming.select(key, *keep_cols, *update_cols), "incoming")
     untouched = prior.join(inc.select(key), [key], "left_anti").select(*columns)
     p = prior.alias("p")
     i = inc.alias("i")

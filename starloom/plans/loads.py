@@ -77,16 +77,19 @@ def plan_load(
     latest = applicants.latest_rows(staged_a)
     prior_dim = prior.get("dim_applicant")
 
+    # Each dimension is written once: the fact, the mart and the published table all read it.
     def build_courses():
-        return courses.upsert_courses(prior.get("dim_course"), staging.stage_courses(raws["raw_courses"]), load_time)
+        staged = staging.stage_courses(raws["raw_courses"])
+        return materialize(courses.upsert_courses(prior.get("dim_course"), staged, load_time), "course-dim")
 
     def build_applicants():
         if prior_dim is None:
             return applicants.full_load(latest, load_time)
-        return applicants.merge_applicants(prior_dim, latest, load_time)
+        return materialize(applicants.merge_applicants(prior_dim, latest, load_time), "applicant-dim")
 
     def build_qualifications():
-        return qualifications.upsert_qualifications(prior.get("dim_qualification"), staged_q, staged_a, load_time)
+        dim = qualifications.upsert_qualifications(prior.get("dim_qualification"), staged_q, staged_a, load_time)
+        return materialize(dim, "qualification-dim")
 
     # The three dimensions are independent; their key assignments run side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:

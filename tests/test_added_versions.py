@@ -6,8 +6,9 @@ import datetime as dt
 
 from starloom.operators import mark_possible_matches
 from starloom.plans.build import LandedData, WarehouseBuild
+from starloom.plans.loads import plan_load
 from starloom.session import scratch_path
-from starloom.sources.schemas import RAW_SCHEMAS
+from starloom.sources.schemas import ALL_SCHEMAS, RAW_SCHEMAS
 from starloom.sources.store import Warehouse
 from starloom.streaming.applicants import LATEST_TABLE, merge_batch
 
@@ -68,3 +69,12 @@ def test_tables_compute_the_fact_once(spark, small_dir):
     tables = WarehouseBuild.from_landed(LandedData(spark, small_dir)).tables()
     read = {path.rsplit("/", 1)[0] for path in tables["fact_preference"].inputFiles()}
     assert len(read) == 1 and read < {path.rsplit("/", 1)[0] for path in tables["accepted_offers"].inputFiles()}
+
+
+def test_a_load_computes_each_dimension_once(spark, small_dir):
+    raws = LandedData(spark, small_dir).raws()
+    prior = {n: spark.createDataFrame([], ALL_SCHEMAS[n]) for n in ("dim_course", "dim_applicant", "dim_qualification")}
+    tables = plan_load(raws, prior, TIMES[0])
+    for name in prior:
+        # All readers share one written copy.
+        assert len({path.rsplit("/", 1)[0] for path in tables[name].inputFiles()}) == 1
