@@ -102,6 +102,34 @@ def test_a_failed_load_stays_invisible_and_ends_the_run(spark):
     assert spark.read.parquet(f"{wh.root}/check_reports/*/").count() == 4 * 13
 
 
+def test_a_small_load_adds_only_the_mart_rows_it_touches(spark):
+    # Applicants and their choices are made up for this test.
+    wh = Warehouse(spark, scratch_path(spark, "revised"))
+    first = [_batch(spark, 0, str(k), "Offered") for k in (1, 2, 3)]
+    landed = {n: first[0][n].unionByName(first[1][n]).unionByName(first[2][n]) for n in first[0]}
+    person = {"applicant_id": "2", "first_name": "Bea", "last_name": "Lee", "updated_date": "2025-02-01"}
+    landed["raw_applicants"] = landed["raw_applicants"].unionByName(_table(spark, "raw_applicants", [person], TIMES[1]))
+    renamed = {"course_code": "NRU-MED1", "course_name": "Health", "active_flag": "1"}
+    landed["raw_courses"] = landed["raw_courses"].unionByName(_table(spark, "raw_courses", [renamed], TIMES[2]))
+    calendar = [(t.date(), t) for t in TIMES[:3]]
+
+    def run(loads):
+        rows = scheduled.deliver_mart_changes(wh, landed, loads).collect()
+        return sorted((r["batch_date"].month, r["applicant_id"], r["change"], r["full_name"], r["course_name"]) for r in rows)
+
+    def stored(name):
+        return spark.read.parquet(*(p for key, p in wh.latest()["tables"].items() if key.startswith(name))).count()
+
+    inserted = [(1, k, "inserted", "Ana Lee", "Medicine") for k in (1, 2, 3)]
+    assert run(calendar[:2]) == [*inserted, (2, 2, "changed", "Bea Lee", "Medicine")]
+    assert stored("accepted_offers") == stored("fact_preference") == 3 + 1
+    # A new name of a course reaches everybody who prefers it.
+    assert run(calendar) == [(3, k, "changed", "Bea Lee" if k == 2 else "Ana Lee", "Health") for k in (1, 2, 3)]
+    assert sorted((r["applicant_id"], r["course_name"]) for r in wh.read("accepted_offers").collect()) == [(k, "Health") for k in (1, 2, 3)]
+    keys = {r["applicant_id"]: r["applicant_sk"] for r in wh.read("dim_applicant").where("is_current").collect()}
+    assert {r["applicant_id"]: r["applicant_sk"] for r in wh.read("fact_preference").collect()} == keys
+
+
 def test_checked_loads_agree_with_the_check_log(spark, small_dir):
     log = jobs.append_check_log(spark, small_dir)
     report = jobs.checked_loads(spark, small_dir).cache()
