@@ -159,23 +159,32 @@ def _unpacked(data: bytes) -> np.ndarray:
 def _surviving_phrases(texts: DataFrame, least: int, partitions: int, bits: int) -> np.ndarray:
     """First pass: a filter of 2 ** ``bits`` bits that every phrase found ``least`` times passes."""
 
-    columns = {"part": pa.int32(), "mass": pa.int64(), "steps": pa.binary(), "counts": pa.binary()}
+    columns = {"part": pa.int32(), "steps": pa.binary(), "counts": pa.binary()}
 
-    # A function of its own per slice lets go of one slice before the next is read.
-    def slice_counts(rows: list[tuple[str, bytes]]) -> pa.RecordBatch:
+    def all_keys(rows: list[tuple[str, bytes]]) -> Iterator[np.ndarray]:
         part = Slice(rows)
         places, keys = part.single()
-        found = [_partition_keys(keys, partitions)]
+        yield _partition_keys(keys, partitions)
         for n in range(2, LONGEST + 1):
             _, places, keys = part.longer(places, keys, n)
-            found.append(_partition_keys(keys, partitions))
-        keys, counts = _counted_keys(found)
+            yield _partition_keys(keys, partitions)
+
+    def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mass = np.zeros(partitions, np.int64)
+        for keys in chain.from_iterable(map(all_keys, _slices(batches))):
+            mass += np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=partitions)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(partitions, dtype=np.int32)), pa.array(mass)], ["part", "mass"])
+        pa.default_memory_pool().release_unused()
+
+    # A function of its own per slice lets go of one slice before the next is read.
+    def slice_counts(rows: list[tuple[str, bytes]]) -> pa.RecordBatch:
+        keys, counts = _counted_keys(list(all_keys(rows)))
         ends = np.searchsorted(keys, np.arange(partitions + 1, dtype=np.uint64) << np.uint64(32))
         low, parts = keys.astype(np.uint32), []
         for number, (at, end) in enumerate(pairwise(ends)):
             if end > at:
                 steps = np.diff(low[at:end], prepend=np.uint32(0))
-                parts.append((number, int(counts[at:end].sum()), _packed(steps), _packed(counts[at:end])))
+                parts.append((number, _packed(steps), _packed(counts[at:end])))
         return pa.RecordBatch.from_pylist([dict(zip(columns, r, strict=True)) for r in parts], pa.schema(columns))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +192,10 @@ def _surviving_phrases(texts: DataFrame, least: int, partitions: int, bits: int)
         # Python processes live on between tasks; they hand back what Arrow keeps for reuse.
         pa.default_memory_pool().release_unused()
 
-    slices = materialize(texts.mapInArrow(counted, "part int, mass long, steps binary, counts binary"), "phrase-slices")
-    # One number per hash partition.
-    capacities = {r["part"]: r["mass"] // least + 1 for r in slices.groupBy("part").agg(F.sum("mass").alias("mass")).collect()}
+    # One number per hash partition. Texts are read once more for it, as their counted keys take more room than they do.
+    sizes = texts.mapInArrow(masses, "part int, mass long").groupBy("part").agg(F.sum("mass").alias("mass"))
+    capacities = {r["part"]: r["mass"] // least + 1 for r in sizes.collect()}
+    slices = texts.mapInArrow(counted, "part int, steps binary, counts binary")
 
     def summarised(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = key[0].as_py()
@@ -197,7 +207,7 @@ def _surviving_phrases(texts: DataFrame, least: int, partitions: int, bits: int)
         yield pa.RecordBatch.from_arrays([pa.array(np.unique(_filter_slots(kept, bits)))], ["slot"])
 
     # Spark numbers the bits of a bitmap from 1.
-    slots = slices.select("part", "steps", "counts").groupBy("part").applyInArrow(summarised, "slot long").select(F.col("slot") + 1)
+    slots = slices.groupBy("part").applyInArrow(summarised, "slot long").select(F.col("slot") + 1)
     slots = slots.toDF("slot")
     # At most 2 ** bits bits reach the driver, in blocks of 4 KB, however large the corpus is.
     blocks = slots.groupBy(F.bitmap_bucket_number("slot").alias("block")).agg(

@@ -85,3 +85,11 @@ def test_counting_keys_needs_little_memory_beside_them():
     # The keys themselves take 16 MB.
     assert peak < 24e6
     assert [len(x) for x in _counted_keys([np.empty(0, np.uint64)])] == [0, 0]
+
+
+def test_counted_slices_are_not_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("starloom.llm.collocations.materialize", lambda df, purpose: stored.append(purpose) or df)
+    df = spark.createDataFrame([("a b c", "xx")] * 40, "text string, lang string")
+    assert phrase_counts(df, partitions=2).where("n_words = 3").first()["count"] == 40
+    assert not stored
