@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import batch_time
-from starloom.functions.predicates import any_changed
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.ordering import asc
 from starloom.session import materialize
@@ -35,15 +34,15 @@ def scd2_changes(staged: DataFrame, dim: DataFrame, key: str, tracked: Sequence[
     """Staged rows whose key has no current version, or some current version differing in ``tracked``.
 
     ``staged`` holds one row per key. Dimension rows with a NULL key match
-    nothing. The result has the staged columns, one row per key.
+    match nothing. The result has the staged columns, one row per key. Each
+    side is read once: all current versions of a key equal the staged row if
+    the least and the greatest of them do.
     """
-    current = current_rows(dim).where(F.col(key).isNotNull()).select(key, *tracked)
-    fresh = staged.join(current.select(key), [key], "left_anti")
-    cur = current.alias("cur")
-    stg = staged.alias("stg")
-    cond = (F.col(f"stg.{key}") == F.col(f"cur.{key}")) & any_changed(stg, cur, tracked)
-    differing = stg.join(cur, cond, "left_semi")
-    return fresh.unionByName(differing)
+    values = F.struct(F.lit(True).alias("__stored"), *tracked)
+    current = current_rows(dim).where(F.col(key).isNotNull()).groupBy(key)
+    joined = staged.join(current.agg(F.min(values).alias("__least"), F.max(values).alias("__greatest")), [key], "left")
+    unchanged = values.eqNullSafe(F.col("__least")) & values.eqNullSafe(F.col("__greatest"))
+    return joined.where(~unchanged).select(*staged.columns)
 
 
 def scd2_close(dim: DataFrame, changes: DataFrame, key: str, effective: str) -> DataFrame:

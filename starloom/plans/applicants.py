@@ -29,7 +29,7 @@ from starloom.operators import (
     scd2_versions,
 )
 from starloom.plans.staging import APPLICANT_TRACKED, stage_applicants
-from starloom.session import RunTables
+from starloom.session import RunTables, materialize
 from starloom.sources.schemas import DIM_APPLICANT
 from starloom.sources.store import PendingLoad
 
@@ -150,8 +150,11 @@ def applicants_as_of(dim: DataFrame, date: dt.date) -> DataFrame:
 
 
 def stored_versions(versions: DataFrame) -> DataFrame:
-    """The dimension from the rows that ``load_batch`` keeps: a version that was closed later counts as closed."""
-    return first_per_key(versions, [SK], [asc("is_current")], tie_break=[])
+    """The dimension from the rows that ``load_batch`` keeps: a version that was closed later counts as closed.
+
+    Rows are dealt by applicant, so that joins and groups by applicant need no further exchange.
+    """
+    return first_per_key(versions.repartition(KEY), [KEY, SK], [asc("is_current")], tie_break=[])
 
 
 def load_batch(
@@ -190,7 +193,8 @@ def load_batch(
         keyed, added = apply_keys(number_rows(touched, [asc(KEY)], "applicant-changes"), SK, start_after)
         changed, top = scd2_versions(keyed, DIM_COLUMNS, "updated_date", load_time), start_after + added
     else:
-        current = current_rows(stored_versions(held(versions)))
+        # Written once, as changes are found in it and then closed.
+        current = materialize(current_rows(stored_versions(held(versions))), "held-versions")
         merged, top = merge_applicants_counted(current, touched, load_time, start_after)
         changed = merged.where(~F.col("is_current") | (F.col("load_ts") == batch_time(load_time)))
     return store.add(changed, "dim_applicant")[0], latest_next, top

@@ -163,3 +163,11 @@ def test_orphans_without_a_key_spread_over_the_tasks(spark):
     assert sum(sizes) == 10_000 and max(sizes) < 4_000
     expected = sorted(i for i in range(20_000) if i % 2 or (i % 50) % 4)
     assert sorted(r["id"] for r in orphans.collect()) == expected
+
+
+def test_scd2_changes_reads_each_side_once(spark, tmp_path):
+    spark.sql("SELECT 1L AS id, 'a' AS name, true AS is_current").write.parquet(f"{tmp_path}/dim")
+    spark.sql("SELECT 1L AS id, 'b' AS name").write.parquet(f"{tmp_path}/staged")
+    changes = scd2_changes(spark.read.parquet(f"{tmp_path}/staged"), spark.read.parquet(f"{tmp_path}/dim"), "id", ["name"])
+    assert changes._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    assert [tuple(r) for r in changes.collect()] == [(1, "b")]
