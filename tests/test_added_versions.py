@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from starloom.operators import mark_possible_matches
+from starloom.plans.applicants import stored_versions
 from starloom.plans.build import LandedData, WarehouseBuild
 from starloom.plans.loads import plan_load
+from starloom.plans.preferences import resolvable_preferences
 from starloom.session import scratch_path
 from starloom.sources.schemas import ALL_SCHEMAS, RAW_SCHEMAS
 from starloom.sources.store import Warehouse
@@ -78,3 +80,16 @@ def test_a_load_computes_each_dimension_once(spark, small_dir):
     for name in prior:
         # All readers share one written copy.
         assert len({path.rsplit("/", 1)[0] for path in tables[name].inputFiles()}) == 1
+
+
+def test_stored_preferences_are_exchanged_once_for_the_applicants(spark):
+    pending = spark.createDataFrame([], "preference_id string, applicant_id long, course_code string, preference_order int, application_year int, offer_status string, offer_date string, response string, response_date string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        versions = stored_versions(spark.createDataFrame([], ALL_SCHEMAS["dim_applicant"]))
+        joined = resolvable_preferences(pending).join(versions, ["applicant_id"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2
