@@ -50,7 +50,9 @@ def simulate_offer_round(fact: DataFrame, best_scores: DataFrame, block_turns: i
     year = F.coalesce(F.col("application_year").cast("long"), F.lit(_NO_YEAR))
     rounds = materialize(fact.select(*columns, year.alias("round")), "preferences")
     places = rounds.where(F.col("response") == "Accepted").groupBy(*_COURSE).agg(F.count("*").alias("places"))
-    left = materialize(rounds.drop("response").join(places, _COURSE).join(turns, ["applicant_id"]), "open-preferences")
+    # Dealt by applicant, so that every task reduces its preferences to the wanted ones before they are exchanged.
+    offered = rounds.drop("response").join(places, _COURSE).repartition("applicant_id")
+    left = materialize(offered.join(turns, ["applicant_id"]), "open-preferences")
     while True:
         wanted = first_per_key(left, ["round", "applicant_id"], [asc("preference_order"), asc("preference_id")])
         closing = materialize(_last_admitted(wanted, block_turns), "closing-courses")

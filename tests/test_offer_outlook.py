@@ -7,9 +7,12 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.plans import offer_round
 from starloom.plans.forecast import forecast_acceptances
 from starloom.plans.offer_round import simulate_offer_round
+from starloom.session import materialize
 
 PREFERENCE = (
     "preference_id string, applicant_id long, course_code string, application_year int, preference_order int,"
@@ -103,3 +106,20 @@ def test_forecast_without_answers(spark):
     one = forecast_acceptances(spark.createDataFrame([("P1", 1, "C1", None, None, "Offered", None)], PREFERENCE))
     assert [tuple(r) for r in one.collect()] == [(1, "C1", None, True, 0.5)]
     assert forecast_acceptances(spark.createDataFrame([], PREFERENCE)).collect() == []
+
+
+def test_open_preferences_of_an_applicant_lie_together(spark, monkeypatch):
+    written = []
+
+    def keep(df, purpose="stage"):
+        written.append((purpose, materialize(df, purpose)))
+        return written[-1][1]
+
+    monkeypatch.setattr(offer_round, "materialize", keep)
+    names = "preference_id string, applicant_id long, course_code string, preference_order int, application_year int, response string"
+    rows = [(f"P{a}-{c}", a, f"C{c}", c, 2025, "Accepted") for c in range(4) for a in range(40)]
+    scores = spark.range(40).selectExpr("id AS applicant_id", "CAST(id AS decimal(5,2)) AS atar_score")
+    assert offer_round.simulate_offer_round(spark.createDataFrame(rows, names).repartition(7), scores).count() == 40
+    left = next(df for purpose, df in written if purpose == "open-preferences")
+    files = left.groupBy("applicant_id").agg(F.count_distinct("_metadata.file_name").alias("files"))
+    assert left.count() == 160 and files.where("files > 1").isEmpty()
