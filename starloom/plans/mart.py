@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import QUALIFICATION_LEVELS, UNKNOWN_LEVEL, batch_time, concat_strict, priority_of
@@ -122,13 +122,19 @@ def offers_by_state_at_offer(fact: DataFrame, history: DataFrame) -> DataFrame:
     one. Offers that no version covers count under a NULL state.
     """
     offers = fact.where((F.col("offer_status") == "Offered") & F.col("offer_date").isNotNull())
-    then, now = history.alias("then"), current_rows(history).select("applicant_id", F.col("state").alias("current_state"))
-    valid = (
-        (F.col("offer.applicant_id") == F.col("then.applicant_id"))
-        & (F.col("then.valid_from") <= F.col("offer.offer_date"))
-        & (F.col("then.valid_to").isNull() | (F.col("then.valid_to") > F.col("offer.offer_date")))
+    # An applicant has at most one version per load, so both states come from one join.
+    version = F.struct("valid_from", "valid_to", "is_current", "state")
+    versions = history.groupBy("applicant_id").agg(F.collect_list(version).alias("versions"))
+
+    def valid(v: Column) -> Column:
+        return (v["valid_from"] <= F.col("offer_date")) & (v["valid_to"].isNull() | (v["valid_to"] > F.col("offer_date")))
+
+    columns = ["application_year", "response"]
+    then = offers.select("applicant_id", "offer_date", *columns).join(versions, ["applicant_id"], "left").select(
+        *columns, "versions", F.explode_outer(F.filter("versions", valid)).alias("then")
     )
-    placed = offers.alias("offer").join(then, valid, "left").select("offer.*", F.col("then.state").alias("state_at_offer"))
-    return placed.join(now, ["applicant_id"], "left").groupBy("application_year", "state_at_offer", "current_state").agg(
+    now = then.select(*columns, "then", F.explode_outer(F.filter("versions", lambda v: v["is_current"])).alias("now"))
+    states = now.select(*columns, F.col("then.state").alias("state_at_offer"), F.col("now.state").alias("current_state"))
+    return states.groupBy("application_year", "state_at_offer", "current_state").agg(
         F.count("*").alias("offers"), F.count_if(F.col("response") == "Accepted").alias("accepted")
     )

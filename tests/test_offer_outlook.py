@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import offer_round
 from starloom.plans.forecast import forecast_acceptances
+from starloom.plans.mart import offers_by_state_at_offer
 from starloom.plans.offer_round import simulate_offer_round
 from starloom.session import materialize
 
@@ -123,3 +124,17 @@ def test_open_preferences_of_an_applicant_lie_together(spark, monkeypatch):
     left = next(df for purpose, df in written if purpose == "open-preferences")
     files = left.groupBy("applicant_id").agg(F.count_distinct("_metadata.file_name").alias("files"))
     assert left.count() == 160 and files.where("files > 1").isEmpty()
+
+
+def test_both_states_come_from_one_reading_of_the_history(spark, tmp_path):
+    versions = "SELECT 1L AS applicant_id, {} AS state, DATE'{}' AS valid_from, {} AS valid_to, {} AS is_current"
+    old = spark.sql(versions.format("'NSW'", "2024-01-01", "DATE'2025-01-01'", "false"))
+    old.union(spark.sql(versions.format("'VIC'", "2025-01-01", "CAST(NULL AS date)", "true"))).write.parquet(f"{tmp_path}/history")
+    offers = "SELECT {} AS applicant_id, 2025 AS application_year, 'Offered' AS offer_status, DATE'{}' AS offer_date, '{}' AS response"
+    days = [("1L", "2024-06-01", "Accepted"), ("1L", "2025-01-01", "Declined"), ("1L", "2023-01-01", "Declined"), ("2L", "2024-06-01", "Accepted")]
+    fact = spark.sql(" UNION ALL ".join(offers.format(*d) for d in days))
+    found = offers_by_state_at_offer(fact, spark.read.parquet(f"{tmp_path}/history"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {tuple(r) for r in found.collect()} == {
+        (2025, "NSW", "VIC", 1, 1), (2025, "VIC", "VIC", 1, 0), (2025, None, "VIC", 1, 0), (2025, None, None, 1, 1)
+    }
