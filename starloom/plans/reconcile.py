@@ -20,6 +20,8 @@ def _outcomes(
     ``rank`` ends with ``load_ts``, so the winner's batch is known. Rows are
     counted per key and batch before any is compared, and those already
     decided share one group per batch: no key gathers its rows in one task.
+    Counting sorts the rows of a task, so they are first dealt into tasks of
+    about equal size, however large the landed files are.
     """
     decided = F.when(~has_key, "no_key").when(is_orphan, "orphan")
     counted = (
@@ -29,7 +31,9 @@ def _outcomes(
             F.col("load_ts").cast("date").alias("batch_date"),
             *(F.when(F.col("decided").isNull(), F.col(k)).alias(k) for k in key),
             F.when(F.col("decided").isNull(), rank).alias("rank"),
+            F.xxhash64(*rows.columns).alias("deal"),
         )
+        .hint("rebalance", F.col("deal"))
         .groupBy("decided", "batch_date", *key)
         .agg(F.count("*").alias("n"), best("rank").alias("rank"))
     )
