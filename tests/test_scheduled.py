@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 
 from compare import as_multiset
-from starloom.plans import jobs, scheduled
+from starloom.plans import jobs, loads, scheduled
 from starloom.session import scratch_path
 from starloom.sources.schemas import RAW_SCHEMAS
 from starloom.sources.store import Warehouse
@@ -136,3 +137,28 @@ def test_checked_loads_agree_with_the_check_log(spark, small_dir):
     columns = ["batch_date", "check", "severity", "violations", "status"]
     assert _bag(report, columns) == _bag(log.join(report.select("batch_date").distinct(), "batch_date"), columns)
     assert report.where("status = 'fail' and published").count() == 0
+
+
+def test_the_next_load_begins_while_the_last_one_is_checked(spark, monkeypatch):
+    batches = [_batch(spark, 0, "1", "Offered"), _batch(spark, 1, "2", "Not Offered")]
+    landed = {n: batches[0][n].unionByName(batches[1][n]) for n in batches[0]}
+    begun, loaded, waited = threading.Event(), [], []
+    upsert, checks = loads.courses.upsert_courses, loads.quality.warehouse_checks
+
+    def upsert_courses(prior, staged, load_time):
+        loaded.append(load_time)
+        if len(loaded) == 2:
+            begun.set()
+        return upsert(prior, staged, load_time)
+
+    def warehouse_checks(*tables):
+        waited.append(begun.wait(60))
+        return checks(*tables)
+
+    monkeypatch.setattr(loads.courses, "upsert_courses", upsert_courses)
+    monkeypatch.setattr(loads.quality, "warehouse_checks", warehouse_checks)
+    log = loads.check_log(landed, [(t.date(), t) for t in TIMES[:2]], scratch_path(spark, "log")).collect()
+    assert waited == [True, True]
+    assert len(log) == 26
+    failed = [(r["batch_date"], r["check"], r["violations"]) for r in log if r["status"] == "fail"]
+    assert failed == [(TIMES[1].date(), "check_accepted_was_offered", 1)]
